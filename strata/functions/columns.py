@@ -30,7 +30,7 @@ def strip_blank(c: str | Column) -> Column:
 def leading_number(c: str | Column) -> Column:
     """The whole number after a currency or unit prefix: ``'$ 10'`` and ``'INR 10'`` give 10."""
     digits = F.regexp_replace(F.regexp_extract(col_of(c), r"([0-9][0-9,]*)", 1), ",", "")
-    return F.when(digits == "", F.lit(None)).otherwise(digits).cast("long")
+    return F.when(digits == "", F.lit(None)).otherwise(digits).try_cast("long")
 
 
 def cut_right_closed(c: str | Column, edges: Sequence[float], labels: Sequence[str]) -> Column:
