@@ -23,21 +23,27 @@ def _cols(cols: Sequence[str | Column]) -> list[Column]:
 
 
 def number_by_buckets(df: DataFrame, bucket: Column, order: Sequence[str | Column],
-                      out_col: str, start: int = 1) -> DataFrame:
-    """Number rows ``start, start + 1, ...`` by ``(bucket, *order)``.
+                      out_col: str, start: int = 1,
+                      partition_by: Sequence[str] = ()) -> DataFrame:
+    """Number rows ``start, start + 1, ...`` by ``(bucket, *order)``, restarting
+    in every group of ``partition_by``.
 
     ``bucket`` must be an integer column whose value never decreases along the
     wanted order; ``order`` must be unique so the numbering is repeatable.
     """
+    parts = list(partition_by)
     tagged = df.withColumn("_nb_bucket", bucket)
-    in_bucket = Window.partitionBy("_nb_bucket").orderBy(*_cols(order))
+    in_bucket = Window.partitionBy(*parts, "_nb_bucket").orderBy(*_cols(order))
     numbered = tagged.withColumn("_nb_rn", F.row_number().over(in_bucket))
-    before = Window.orderBy("_nb_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (tagged.groupBy("_nb_bucket").agg(F.count(F.lit(1)).alias("_nb_n"))
+    before = (Window.partitionBy(*parts).orderBy("_nb_bucket") if parts else Window.orderBy("_nb_bucket")
+              ).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (tagged.groupBy(*parts, "_nb_bucket").agg(F.count(F.lit(1)).alias("_nb_n"))
                .withColumn("_nb_off", F.coalesce(F.sum("_nb_n").over(before), F.lit(0)))
                .drop("_nb_n"))
-    # One row per bucket: bounded by the bucket count, safe to broadcast.
-    return (numbered.join(F.broadcast(offsets), "_nb_bucket")
+    keys = [*parts, "_nb_bucket"]
+    # One row per group and bucket: far smaller than the rows it numbers.
+    joined = numbered.join(offsets if parts else F.broadcast(offsets), keys)
+    return (joined
             .withColumn(out_col, (F.col("_nb_off") + F.col("_nb_rn") + F.lit(start - 1)).cast("long"))
             .drop("_nb_bucket", "_nb_rn", "_nb_off"))
 
