@@ -229,6 +229,25 @@ def launch_map_cells(labelled: DataFrame, cell: float = 0.01) -> DataFrame:
                  F.count_if(F.col("class") == 0).cast("long").alias("failures")))
 
 
+def _equal_width_bin(c: Column, lo: float, hi: float, bins: int) -> Column:
+    """1-based bin of ``bins`` equal-width bins from lo to hi, the last closed on the right."""
+    if hi == lo:
+        return F.lit(1)
+    return F.least(F.floor((c - F.lit(lo)) / F.lit((hi - lo) / bins)).cast("int") + 1, F.lit(bins))
+
+
+def scatter_bins(labelled: DataFrame, bins: int = 10) -> DataFrame:
+    """Counts behind the flight-number against payload scatter, by landing class."""
+    rows = labelled.filter(F.col("flightnumber").isNotNull() & F.col("payloadmass").isNotNull())
+    r = rows.agg(F.min("flightnumber"), F.max("flightnumber"), F.min("payloadmass"), F.max("payloadmass")).first()
+    if r[0] is None:
+        return labelled.sparkSession.createDataFrame([], "x_bin int, y_bin int, class int, rows long")
+    x = _equal_width_bin(F.col("flightnumber").cast("double"), float(r[0]), float(r[1]), bins)
+    y = _equal_width_bin(F.col("payloadmass"), float(r[2]), float(r[3]), bins)
+    return (rows.groupBy(x.alias("x_bin"), y.alias("y_bin"), "class")
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
 EARTH_RADIUS_KM = 6373.0
 
 
@@ -424,6 +443,10 @@ def launch_map_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return launch_map_cells(_labelled(spark, data_dir))
 
 
+def scatter_bins_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scatter_bins(_labelled(spark, data_dir))
+
+
 def launchpad_distances_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return launchpad_distances(_docs(spark, data_dir))
 

@@ -163,3 +163,12 @@ SELECT landing_outcome, count(*) AS outcome_count,
        CAST(dense_rank() OVER (ORDER BY count(*) DESC) AS INTEGER) AS outcome_rank
 FROM log WHERE date BETWEEN DATE '2010-06-04' AND DATE '2017-03-20' GROUP BY landing_outcome
 """
+
+SCATTER_BINS_SQL = _RECORDS + """,
+st AS (SELECT min(flightnumber) x0, max(flightnumber) x1, min(payloadmass) y0, max(payloadmass) y1 FROM lab
+       WHERE payloadmass IS NOT NULL)
+SELECT CAST(CASE WHEN x1 = x0 THEN 1 ELSE least(floor((flightnumber - x0) / ((x1 - x0) / 10.0)) + 1, 10) END AS INTEGER) AS x_bin,
+       CAST(CASE WHEN y1 = y0 THEN 1 ELSE least(floor((payloadmass - y0) / ((y1 - y0) / 10.0)) + 1, 10) END AS INTEGER) AS y_bin,
+       class, count(*) AS rows
+FROM lab, st WHERE payloadmass IS NOT NULL GROUP BY ALL
+"""
