@@ -38,3 +38,25 @@ def test_knn_classify_matches_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     df = embeddings.knn_classify_job(spark, data_dir)
     assert_same(df, data_dir, embeddings.KNN_CLASSIFY_SQL)
+
+
+def test_groups_keep_neighbours_apart(spark):
+    rng = np.random.default_rng(5)
+    # Made-up points in three groups of different sizes and dimensions.
+    rows_q, rows_r, data = [], [], {}
+    for g, (n, dim) in enumerate([(80, 3), (5, 2), (1, 4)]):
+        pts = np.round(rng.normal(0, 1, (n, dim)), 2)
+        data[g] = pts
+        for i, v in enumerate(pts):
+            rows_r.append((g, g * 1000 + i, [float(x) for x in v]))
+            rows_q.append((g, g * 1000 + i, [float(x) for x in v]))
+    refs = spark.createDataFrame(rows_r, "grp long, rid long, rvec array<double>")
+    qs = spark.createDataFrame(rows_q, "grp long, qid long, qvec array<double>")
+    got = {}
+    for r in k_nearest(qs, refs, 3, exclude_same_id=True, max_pivots=6).collect():
+        got.setdefault((r["grp"], r["qid"]), {})[r["rank"]] = r["rid"]
+    for g, pts in data.items():
+        want = _brute(pts, pts, 3, True)
+        for i in range(len(pts)):
+            assert [got.get((g, g * 1000 + i), {}).get(j) for j in range(1, min(3, len(pts) - 1) + 1)] == \
+                [g * 1000 + j for j in want[i]]
