@@ -39,3 +39,18 @@ def test_table_rows(spark):
     assert r["row_head"] == "7"
     assert r["cells"] == [["4 June 2010", "18:45"], ["Site A"]]
     assert r["links"] == [[], ["Site"]]
+
+
+def test_scraped_launch_rows(spark):
+    from strata.plans.scraped import FIELDS, scraped_launch_table
+    # Made-up launch-history row with a footnote, a line break and links.
+    page = ("<table class='wikitable'><tr><th>Flight No.</th><th>Date and time</th></tr>"
+            "<tr><th>12<sup>[3]</sup></th><td>4 June 2010<br/>18:45</td><td>F9 v1.0B0003</td>"
+            "<td><a href='/a'>CCAFS</a> SLC-40</td><td><a href='/b'>Dragon</a></td><td>525 kg</td>"
+            "<td>LEO</td><td><a href='/c'>NASA</a> (COTS)</td><td>Success</td><td>Failure (parachute)</td></tr>"
+            "</table>")
+    df = spark.createDataFrame([(1, page)], "page_id long, html string")
+    rows = scraped_launch_table(df).collect()
+    assert len(rows) == 1 and list(rows[0].asDict()) == FIELDS
+    assert tuple(rows[0]) == (12, "4 June 2010", "18:45", "F9 v1.0B0003", "CCAFS", "Dragon", "525 kg", "LEO",
+                              "NASA", "Success", "Failure (parachute)")
