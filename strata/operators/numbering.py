@@ -125,3 +125,31 @@ def number_in_order(df: DataFrame, order: Sequence[str | Column], out_col: str,
         lead_numeric = (F.col(first) if isinstance(first, str) else first).cast("double")
     cuts = range_boundaries(df, lead_numeric, buckets)
     return number_by_buckets(df, range_bucket(lead_numeric, cuts), order, out_col, start)
+
+
+def running_sums(df: DataFrame, order_col: str, cols: Sequence[str], descending: bool = False,
+                 inclusive: bool = True, buckets: int = 256) -> DataFrame:
+    """Running totals of ``cols`` along a numeric ``order_col`` without a single-task window.
+
+    Rows are cut into ordered ranges by approximate quantiles of the order
+    column; each range runs its own window, and the totals of all earlier
+    ranges (a table of one row per range) are added as offsets. ``order_col``
+    must be unique. The totals are written to ``cum_<col>``; with
+    ``inclusive`` false a row's own value is left out.
+    """
+    lead = F.col(order_col).cast("double")
+    lead = -lead if descending else lead
+    cuts = range_boundaries(df, lead, buckets)
+    tagged = df.withColumn("_rs_b", range_bucket(lead, cuts))
+    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    frame = (Window.partitionBy("_rs_b").orderBy(order)
+             .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+    within = tagged.select("*", *[F.coalesce(F.sum(c).over(frame), F.lit(0)).alias(f"_rs_in_{c}") for c in cols])
+    earlier = Window.orderBy("_rs_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (tagged.groupBy("_rs_b").agg(*[F.sum(c).alias(f"_rs_t_{c}") for c in cols])
+               .select("_rs_b", *[F.coalesce(F.sum(f"_rs_t_{c}").over(earlier), F.lit(0)).alias(f"_rs_off_{c}")
+                                  for c in cols]))
+    # One row per range: bounded by the bucket count.
+    joined = within.join(F.broadcast(offsets), "_rs_b")
+    return joined.select(*df.columns, *[(F.col(f"_rs_in_{c}") + F.col(f"_rs_off_{c}")).alias(f"cum_{c}")
+                                        for c in cols])

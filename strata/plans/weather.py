@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import australian_season
-from strata.operators.numbering import number_by_buckets, unsigned_top_bits
+from strata.operators.numbering import number_by_buckets, running_sums, unsigned_top_bits
 from strata.operators.stats import exact_quantiles, pearson
 from strata.sources.tables import nan_to_null, read_table
 
@@ -280,15 +280,15 @@ def roc_curve(scored: DataFrame) -> DataFrame:
     """FPR and TPR of predicting 1 at score >= s for every distinct score s.
 
     Scores are first reduced to one row per distinct value; the running
-    totals run over that reduced table.
+    totals over that reduced table run per score range (``running_sums``).
     """
     per = _score_counts(scored)
     totals = scored.agg(F.count_if(F.col("label") == 1).alias("P"), F.count_if(F.col("label") == 0).alias("N")).first()
     p, n = totals["P"], totals["N"]
-    down = Window.orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    rates = per.select(F.col("score").alias("threshold"),
-                       F.try_divide(F.sum("neg").over(down).cast("double"), F.lit(n)).alias("fpr"),
-                       F.try_divide(F.sum("pos").over(down).cast("double"), F.lit(p)).alias("tpr"))
+    cum = running_sums(per, "score", ["neg", "pos"], descending=True)
+    rates = cum.select(F.col("score").alias("threshold"),
+                       F.try_divide(F.col("cum_neg").cast("double"), F.lit(n)).alias("fpr"),
+                       F.try_divide(F.col("cum_pos").cast("double"), F.lit(p)).alias("tpr"))
     start = scored.sparkSession.createDataFrame([(None, 0.0, 0.0)], "threshold double, fpr double, tpr double")
     return start.unionByName(rates)
 
@@ -296,8 +296,7 @@ def roc_curve(scored: DataFrame) -> DataFrame:
 def roc_auc(scored: DataFrame) -> DataFrame:
     """P(score of a positive > score of a negative), ties counting half."""
     per = _score_counts(scored)
-    below = Window.orderBy(F.col("score").asc()).rowsBetween(Window.unboundedPreceding, -1)
-    parts = per.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+    parts = running_sums(per, "score", ["neg"], inclusive=False).withColumnRenamed("cum_neg", "neg_below")
     return parts.agg(F.try_divide(F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2)),
                                   F.sum("pos").cast("double") * F.sum("neg")).alias("roc_auc"))
 
