@@ -219,5 +219,19 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
                     .otherwise(F.col("group_key")).alias("group_key")))
 
 
+def without_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
+    """``documents`` with one row of each component: that of the smallest doc_id.
+
+    All columns are kept. Of rows that repeat this doc_id, the one with the
+    smallest text_key stays. Texts without words stay, but once for each doc_id.
+    """
+    key = lambda text_key: F.concat_ws(" ", F.coalesce(F.col("doc_id").cast("string"), F.lit("?")), text_key)
+    first = (near_duplicates(documents, percent)
+             .groupBy("group_key").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")).alias("first"))
+             .select("first.*").select(key(F.col("text_key")).alias("key")))
+    rows = documents.select(F.struct("*").alias("document"), key(F.md5(F.coalesce("text", F.lit("")))).alias("key"))
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
+
+
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents")).drop("text_key", "group_key")

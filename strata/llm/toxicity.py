@@ -168,6 +168,12 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 5 == 0
 
 
+def without_toxic(documents: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """The rows of ``documents`` that score below 0.5, with all their columns."""
+    rows = documents.select(F.struct("*").alias("document"), "text")
+    return toxicity_scores(rows, weights).filter("score < 0.5").select("document.*")
+
+
 def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     weights = fit_toxicity(documents, read_table(spark, data_dir, "labels").select("doc_id", "toxic"), ~is_held_out())
