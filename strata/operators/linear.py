@@ -150,19 +150,15 @@ def uncentred_vif(g: Gram) -> dict[str, float | None]:
     """1 / (1 - R2_i) of each feature on the others without intercept: G_ii (G^-1)_ii."""
     k = len(g.names)
     x = g.matrix[1: k + 1, 1: k + 1]
+    size = np.sqrt(np.diag(x))
+    x = x / np.where(size > 0, np.outer(size, size), 1.0)  # so that rounding does not depend on units
     out: dict[str, float | None] = {}
-    if k == 1:
-        return {g.names[0]: 1.0}
     for i, name in enumerate(g.names):
         others = [j for j in range(k) if j != i]
-        a = x[np.ix_(others, others)]
         b = x[others, i]
-        if np.linalg.cond(a) > 1e12:
-            out[name] = None
-            continue
-        rss = x[i, i] - b @ np.linalg.solve(a, b)
-        r2 = 1 - rss / x[i, i] if x[i, i] > 0 else 1.0
-        out[name] = None if r2 >= 1 - 1e-12 else 1.0 / (1.0 - r2)
+        # Least squares, as the other features may be collinear among themselves.
+        unexplained = 1 - b @ np.linalg.pinv(x[np.ix_(others, others)], rcond=1e-10, hermitian=True) @ b
+        out[name] = None if size[i] == 0 or unexplained <= 1e-9 else float(1 / min(unexplained, 1.0))
     return out
 
 

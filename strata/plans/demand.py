@@ -137,6 +137,7 @@ def demand_vif(days: DataFrame) -> DataFrame:
 
 def _half_up_2(x: float) -> float:
     from decimal import ROUND_HALF_UP, Decimal
+    x = float(x)
     if not math.isfinite(x):
         return x  # an exactly collinear feature has an infinite VIF
     return float(Decimal(repr(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))

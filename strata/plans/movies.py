@@ -357,7 +357,7 @@ def top_drama_actresses(t: MovieTables, genre: str = "Drama", rating: float = 8,
            .groupBy(F.col("name").alias("actress_name"))
            .agg(F.sum("total_votes").cast("long").alias("total_votes"),
                 F.count(F.lit(1)).alias("movie_count"),
-                F.avg("avg_rating").alias("_mean")))
+                (F.sum("avg_rating").cast("double") / F.count("avg_rating")).alias("_mean")))
     ranked = dense_rank_by(agg, "_mean", "actress_rank")
     return (ranked.orderBy(F.col("actress_rank").asc(), F.col("total_votes").desc(),
                            F.col("actress_name").asc_nulls_last()).limit(k)

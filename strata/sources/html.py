@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-TITLE = r"(?is)<title\b[^>]*>(.*?)</title\s*>"
+COMMENT = r"(?s)<!--.*?(?:-->|\z)"
+TITLE = r"(?is)<title\b[^>]*>(.*?)(?:</title\s*>|\z)"
 
 
 @pandas_udf(StringType())
@@ -29,11 +30,15 @@ def unescape_html(text: pd.Series) -> pd.Series:
 
 
 def html_titles(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
-    """Text of the first title element, references decoded and white space stripped."""
-    raw = F.regexp_extract(F.col(html_col), TITLE, 1)
+    """Text of the first title element, references decoded and white space stripped.
+
+    Comments do not count, and an unclosed title runs to the end of the page.
+    """
+    shown = F.regexp_replace(html_col, COMMENT, "")
+    raw = F.regexp_extract(shown, TITLE, 1)
     decoded = F.when(raw.contains("&"), unescape_html(raw)).otherwise(raw)
-    stripped = F.regexp_replace(decoded, r"^\s+|\s+$", "")
-    return pages.select(id_col, F.when(F.col(html_col).rlike(TITLE), stripped).alias("title"))
+    stripped = F.regexp_replace(decoded, r"(?U)^\s+|\s+\z", "")
+    return pages.select(id_col, F.when(shown.rlike(TITLE), stripped).alias("title"))
 
 
 class _TableRows(HTMLParser):

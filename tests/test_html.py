@@ -54,3 +54,11 @@ def test_scraped_launch_rows(spark):
     assert len(rows) == 1 and list(rows[0].asDict()) == FIELDS
     assert tuple(rows[0]) == (12, "4 June 2010", "18:45", "F9 v1.0B0003", "CCAFS", "Dragon", "525 kg", "LEO",
                               "NASA", "Success", "Failure (parachute)")
+
+
+def test_title_ignores_comments_and_may_be_unclosed(spark):
+    # Made-up pages with unusual title elements.
+    pages = spark.createDataFrame([(1, "<!-- <title>old</title> --><title> New &amp; true </title>"), (2, "<title>Open"),
+                                   (3, "<p>none</p>")], "page_id long, html string")
+    got = {r["page_id"]: r["title"] for r in html_titles(pages).collect()}
+    assert got == {1: "New & true", 2: "Open", 3: None}
