@@ -73,8 +73,8 @@ def fit_positive_unlabelled(positive: list[list[int]], unlabelled: list[list[int
                             steps: int = 400, rate: float = 0.05, penalty: float = 1e-5) -> np.ndarray:
     """Weights of a linear classifier over 0/1 features; the last is the bias.
 
-    ``prior`` is the share of positives among unlabelled rows. Uses logistic
-    loss and Adam steps over all rows. Where the estimated loss on negatives
+    ``prior`` is the share of positives among unlabelled rows. Uses the sigmoid
+    loss, whose bound limits the harm of a wrong ``prior``, and Adam steps over all rows. Where the estimated loss on negatives
     falls below zero, the step undoes it, which keeps the fit from calling
     every unlabelled row negative.
     """
@@ -95,12 +95,13 @@ def fit_positive_unlabelled(positive: list[list[int]], unlabelled: list[list[int
     for step in range(1, steps + 1):
         zp, zu = scores(p, sizes[0]), scores(u, sizes[1])
         chance_p, chance_u = 1 / (1 + np.exp(-zp)), 1 / (1 + np.exp(-zu))
-        as_negative = np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zp).mean()
-        slope = gradient(u, chance_u / sizes[1]) - gradient(p, prior * chance_p / sizes[0])
+        as_negative = chance_u.mean() - prior * chance_p.mean()
+        of_positive = gradient(p, prior * chance_p * (1 - chance_p) / sizes[0])
+        slope = gradient(u, chance_u * (1 - chance_u) / sizes[1]) - of_positive
         if as_negative < 0:
             slope = -slope
         else:
-            slope = slope + gradient(p, prior * (chance_p - 1) / sizes[0])
+            slope = slope - of_positive
         slope[:-1] += penalty * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope ** 2
         weights = weights - rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
