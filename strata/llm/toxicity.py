@@ -58,7 +58,8 @@ def without_copies(sample: DataFrame) -> DataFrame:
     for i in range(COPY_KEYS):
         left = (left.groupBy("toxic", F.col("keys")[i]).agg(F.min(F.struct("doc_id", "keys")).alias("first"))
                 .select("toxic", "first.doc_id", "first.keys"))
-    return sample.join(left.select("doc_id"), "doc_id", "left_semi")
+    # No more rows than the sample, which is bounded.
+    return sample.join(F.broadcast(left.select("doc_id")), "doc_id", "left_semi")
 
 
 def _active(vocabulary: dict[str, int]):
@@ -127,7 +128,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, allowed: Column) -> di
     is_toxic = F.coalesce(F.col("toxic"), F.lit(0)) == 1
     share = F.when(is_toxic, POSITIVES / toxic).otherwise(UNLABELLED / (total - toxic))
     chosen = ids.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)).select("doc_id", is_toxic.cast("int").alias("toxic"))
-    sample = stored(documents.select("doc_id", "text").join(chosen, "doc_id"), "copies")
+    # About POSITIVES + UNLABELLED ids at any input size, so the texts need no shuffle.
+    sample = stored(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "copies")
     sample = stored(without_copies(sample), "sample")
 
     n_toxic, n_other = sample.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
