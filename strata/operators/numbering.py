@@ -81,10 +81,12 @@ def extend_keys(existing: DataFrame, candidates: DataFrame, natural_key: Sequenc
     """New members of ``candidates`` keyed above the largest existing key.
 
     Members already in ``existing`` are left out; existing keys never change.
+    A null in a natural key is a value like any other.
     """
     top = existing.agg(F.max(key_col)).first()[0]
     start = (top or 0) + 1
-    new = candidates.join(existing.select(*natural_key), list(natural_key), "left_anti")
+    known = existing.select(*[F.col(c).alias(f"_known_{c}") for c in natural_key])
+    new = candidates.join(known, [F.col(c).eqNullSafe(F.col(f"_known_{c}")) for c in natural_key], "left_anti")
     return assign_keys(new, natural_key, key_col, start=start)
 
 

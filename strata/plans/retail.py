@@ -7,8 +7,9 @@ the whole load is one plan per output table; exact duplicate rows in any
 source table count once.
 
 Surrogate keys number the members of a dimension in natural-key order (see
-``strata.operators.numbering``), so a dimension recomputed in the same run
-keeps its keys and new members are always numbered above old ones.
+``strata.operators.numbering``), so a dimension recomputed from the same rows
+keeps its keys. Loads that add to earlier facts take their keys from
+``stored_dimensions``, where new members are numbered above old ones.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from strata.functions.columns import strip_blank, yyyymmdd
 from strata.operators.dedupe import keep_first
 from strata.operators.numbering import assign_keys
+from strata.sources.staging import add_members
 from strata.sources.tables import read_tables
 
 SOURCE_TABLES = ("outlets", "shoppers", "catalog", "transactions", "transaction_lines")
@@ -82,32 +84,41 @@ def first_catalog_rows(catalog: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- dimensions
 
-def customer_dimension(src: RetailSource) -> DataFrame:
+def customer_members(src: RetailSource) -> DataFrame:
     members = keep_first(src.shoppers.distinct(), ["customerid"], ["customername", "customerzip"])
-    members = members.select("customerid", "customername",
-                             strip_blank("customerzip").alias("customerzip"))
-    return assign_keys(members, ["customerid"], "customerkey").select(
+    return members.select("customerid", "customername",
+                          strip_blank("customerzip").alias("customerzip"))
+
+
+def customer_dimension(src: RetailSource) -> DataFrame:
+    return assign_keys(customer_members(src), ["customerid"], "customerkey").select(
         "customerkey", "customerid", "customername", "customerzip")
 
 
+def store_members(src: RetailSource) -> DataFrame:
+    return src.outlets.select("storeid", "storezip", "regionid", "regionname").distinct()
+
+
 def store_dimension(src: RetailSource) -> DataFrame:
-    members = src.outlets.select("storeid", "storezip", "regionid", "regionname").distinct()
-    return assign_keys(members, ["storeid"], "storekey").select(
+    return assign_keys(store_members(src), ["storeid"], "storekey").select(
         "storekey", "storeid", "storezip", "regionid", "regionname")
 
 
-def product_dimension(src: RetailSource) -> DataFrame:
+def product_members(src: RetailSource) -> DataFrame:
     first = first_catalog_rows(src.catalog)
     sales = F.col("producttype") == "Sales"
     rental = F.col("producttype") == "Rental"
-    members = first.select(
+    return first.select(
         "productid", "productname", "producttype", "vendorid", "vendorname",
         "categoryid", "categoryname",
         F.when(sales, F.col("productprice")).cast("decimal(9,2)").alias("productsalesprice"),
         F.when(rental, F.col("productpricedaily")).cast("decimal(9,2)").alias("productdailyrentalprice"),
         F.when(rental, F.col("productpriceweekly")).cast("decimal(9,2)").alias("productweeklyrentalprice"),
     )
-    return assign_keys(members, ["productid", "producttype"], "productkey").select(
+
+
+def product_dimension(src: RetailSource) -> DataFrame:
+    return assign_keys(product_members(src), ["productid", "producttype"], "productkey").select(
         "productkey", "productid", "productname", "producttype", "vendorid", "vendorname",
         "categoryid", "categoryname", "productsalesprice", "productdailyrentalprice",
         "productweeklyrentalprice")
@@ -125,10 +136,12 @@ def calendar_dimension(src: RetailSource) -> DataFrame:
     )
 
 
+def category_members(src: RetailSource) -> DataFrame:
+    return src.catalog.groupBy("categoryid").agg(F.min("categoryname").alias("categoryname"))
+
+
 def category_dimension(src: RetailSource) -> DataFrame:
-    members = (src.catalog.groupBy("categoryid")
-               .agg(F.min("categoryname").alias("categoryname")))
-    return assign_keys(members, ["categoryid"], "product_cat_key").select(
+    return assign_keys(category_members(src), ["categoryid"], "product_cat_key").select(
         "product_cat_key", "categoryid", "categoryname")
 
 
@@ -146,6 +159,21 @@ class Dimensions:
                    calendar_dimension(src), category_dimension(src))
 
 
+def stored_dimensions(src: RetailSource, folder: str, product: DataFrame | None = None) -> Dimensions:
+    """The dimensions kept in ``folder``, after adding the members of ``src`` they lack.
+
+    A member keeps the key it was first given. ``product`` stands in for the
+    product dimension where that is kept elsewhere.
+    """
+    if product is None:
+        product = add_members(product_members(src), f"{folder}/product_dimension", ["productid", "producttype"], "productkey")
+    return Dimensions(
+        customer=add_members(customer_members(src), f"{folder}/customer_dimension", ["customerid"], "customerkey"),
+        store=add_members(store_members(src), f"{folder}/store_dimension", ["storeid"], "storekey"),
+        product=product, calendar=calendar_dimension(src),
+        category=add_members(category_members(src), f"{folder}/category_dimension", ["categoryid"], "product_cat_key"))
+
+
 # ---------------------------------------------------------------- facts
 
 def _priced_lines(src: RetailSource, with_reason: bool = False) -> DataFrame:
@@ -231,23 +259,29 @@ def revenue_fact(src: RetailSource, dims: Dimensions | None = None) -> DataFrame
 
 def revenue_by_category(src: RetailSource, dims: Dimensions | None = None) -> DataFrame:
     dims = dims or Dimensions.build(src)
+    return category_totals(keyed_lines(src, dims), dims)
+
+
+def category_totals(facts: DataFrame, dims: Dimensions) -> DataFrame:
+    """Units and revenue of ``facts`` (keyed lines) by day, customer, store and category."""
     cats = dims.category.select("categoryid", "product_cat_key")
-    return (keyed_lines(src, dims).join(cats, "categoryid")
+    return (facts.join(cats, "categoryid")
             .groupBy("calendarkey", "customerkey", "storekey", "product_cat_key")
             .agg(F.sum("unitssold").cast("long").alias("totalunitsold"),
                  F.sum("revenuegenerated").cast(MONEY).alias("totalrevenuegenerated")))
 
 
-def daily_store_snapshot(src: RetailSource, dims: Dimensions | None = None,
-                         category: str = "Footwear", high_value: float = 100) -> DataFrame:
-    """Per store and day: units, revenue, transactions and three conditional measures.
+def daily_store_snapshot(src: RetailSource, dims: Dimensions | None = None) -> DataFrame:
+    return store_days(keyed_lines(src, dims or Dimensions.build(src)))
+
+
+def store_days(facts: DataFrame, category: str = "Footwear", high_value: float = 100) -> DataFrame:
+    """Per store and day of ``facts`` (keyed lines): units, revenue, transactions and three conditional measures.
 
     Lines are first reduced to one row per transaction (map-side partial
     aggregation, then a shuffle on a high-cardinality key); store-days are then
     built from those partial rows, so distinct counts need no second pass.
     """
-    dims = dims or Dimensions.build(src)
-    facts = keyed_lines(src, dims)
     rev = F.col("revenuegenerated")
     family = F.when(F.col("revenuetype") == "Sales", "Sales").otherwise("Rental")
     local = (F.substring(F.col("customerzip"), 1, 2) == F.substring(F.col("storezip"), 1, 2))

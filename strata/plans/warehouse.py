@@ -25,15 +25,15 @@ rejected source lines with their reason, then the version is published.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.numbering import extend_keys
 from strata.plans import retail
-from strata.plans.retail import (FACT_COLUMNS, Dimensions, RetailSource, daily_store_snapshot,
-                                 keyed_lines, revenue_by_category)
+from strata.plans.retail import (FACT_COLUMNS, Dimensions, RetailSource, category_totals, keyed_lines,
+                                 store_days, stored_dimensions)
 from strata.session import new_work_dir
 from strata.sources.staging import BATCH, StagedTable, VersionedStore, read_published
 
@@ -91,21 +91,16 @@ class Warehouse:
         return self.facts.rows()
 
     def dimensions(self, src: RetailSource) -> Dimensions:
-        """Dimensions for keying facts: the published products, the rest from ``src``.
-
-        Customers and outlets carry no load time, so their members, and
-        therefore their keys, are the same at every run.
-        """
-        built = Dimensions.build(src)
-        return replace(built, product=self.published_products())
+        """Dimensions for keying facts: the published products, and the warehouse's own
+        customers, outlets and categories with those that are new in ``src``."""
+        return stored_dimensions(src, self.root, self.published_products())
 
 
 def initial_load(wh: Warehouse, src: RetailSource, t1: dt.datetime) -> None:
     """Key and publish the warehouse over the rows visible at ``t1``."""
     seen = src.visible_at(t1)
-    dims = Dimensions.build(seen)
     batch = f"load-{_stamp(t1)}"
-    wh.products.append(dims.product.select(*PRODUCT_COLUMNS, _ts(t1).alias("extractiontimestamp")), batch)
+    wh.products.append(retail.product_dimension(seen).select(*PRODUCT_COLUMNS, _ts(t1).alias("extractiontimestamp")), batch)
     wh.products.publish(wh.product_path)
     facts = keyed_lines(seen, wh.dimensions(seen)).select(*FACT_COLUMNS, _ts(t1).alias("extractiontimestamp"))
     wh.facts.append(facts, batch)
@@ -119,7 +114,7 @@ def refresh_products(wh: Warehouse, src: RetailSource, t2: dt.datetime) -> DataF
     extract changes their price; new members are keyed above every old key.
     """
     batch = f"products-{_stamp(t2)}"
-    candidates = retail.product_dimension(src.visible_at(t2)).drop("productkey")
+    candidates = retail.product_members(src.visible_at(t2))
     # A rerun of the same batch replaces it, so its own earlier rows do not count.
     existing = (wh.products.rows().filter(F.col(BATCH) != batch)
                 .select("productkey", "productid", "producttype"))
@@ -128,6 +123,13 @@ def refresh_products(wh: Warehouse, src: RetailSource, t2: dt.datetime) -> DataF
     return staged.select(*STAGED_PRODUCT_COLUMNS)
 
 
+def load_products(wh: Warehouse, src: RetailSource, t2: dt.datetime) -> DataFrame:
+    """Stage new product members, publish them and mark them loaded; returns the rows as staged."""
+    staged = refresh_products(wh, src, t2).checkpoint()
+    wh.products.publish(wh.product_path)
+    return staged
+
+
 def _t2_facts(wh: Warehouse, src: RetailSource, t2: dt.datetime) -> DataFrame:
     """Fact rows over the rows visible at ``t2``, keyed in the warehouse dimensions."""
     seen = src.visible_at(t2)
@@ -202,7 +204,7 @@ def _prepared(spark: SparkSession, data_dir: str, job: str):
 
 def refresh_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     src, wh, _, t2 = _prepared(spark, data_dir, "refresh-products")
-    return refresh_products(wh, src, t2)
+    return load_products(wh, src, t2)
 
 
 def refresh_new_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,9 +231,9 @@ REJECT_REASONS = ("orphan line", "unknown customer", "unknown store", "unknown p
                   "missing rental type")
 
 
-def rejected_lines(src: RetailSource, dims: Dimensions) -> DataFrame:
-    """Distinct source lines the revenue fact drops, each with one reason."""
-    return (keyed_lines(src, dims, with_reason=True).filter(F.col("_reject").isNotNull())
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The keyed source lines that the revenue fact drops, each with one reason."""
+    return (lines.filter(F.col("_reject").isNotNull())
             .select("tid", "kind", "productid", "customerid", "storeid", "rentaltype",
                     F.col("_reject").alias("reason")))
 
@@ -240,14 +242,16 @@ def _key_checks(tables: dict[str, DataFrame]) -> DataFrame:
     """Null or repeated primary keys and unresolved foreign keys of the written tables."""
     pks = {"customer_dimension": ["customerkey"], "store_dimension": ["storekey"],
            "product_dimension": ["productkey"], "calendar_dimension": ["calendarkey"],
-           "category_dimension": ["product_cat_key"]}
+           "category_dimension": ["product_cat_key"],
+           "revenue_by_category": ["calendarkey", "customerkey", "storekey", "product_cat_key"],
+           "daily_store_snapshot": ["calendarkey", "storekey"]}
     parts = []
     for name, key in pks.items():
         df = tables[name]
         parts.append(df.agg(
             F.lit(name).alias("table_name"), F.lit("primary key").alias("check"),
-            (F.count_if(F.col(key[0]).isNull())
-             + F.count(F.lit(1)) - F.count_distinct(*[F.col(k) for k in key])).alias("violations")))
+            # Keys with a null are not among the distinct ones, so they count as violations too.
+            (F.count(F.lit(1)) - F.count_distinct(*[F.col(k) for k in key])).alias("violations")))
     fks = [("revenue_fact", "customerkey", "customer_dimension"),
            ("revenue_fact", "storekey", "store_dimension"),
            ("revenue_fact", "productkey", "product_dimension"),
@@ -284,7 +288,9 @@ def build_retail_warehouse(spark: SparkSession, src: RetailSource, root: str) ->
     """Write and check every table of the star schema, then publish the version.
 
     Dimensions are written first and every fact table is keyed from the
-    written dimensions, so keys agree across tables within the version.
+    written dimensions, so keys agree across tables within the version. The
+    source lines are joined and keyed once, as ``source_lines``; the fact, both
+    aggregates and the rejects are read from there.
     """
     store = VersionedStore(spark, root)
     version = store.new_version()
@@ -297,11 +303,12 @@ def build_retail_warehouse(spark: SparkSession, src: RetailSource, root: str) ->
     dims = Dimensions(tables["customer_dimension"], tables["store_dimension"],
                       tables["product_dimension"], tables["calendar_dimension"],
                       tables["category_dimension"])
-    tables["revenue_fact"] = store.write(version, "revenue_fact", retail.revenue_fact(src, dims))
-    tables["revenue_by_category"] = store.write(version, "revenue_by_category", revenue_by_category(src, dims))
-    tables["daily_store_snapshot"] = store.write(version, "daily_store_snapshot",
-                                                 daily_store_snapshot(src, dims))
-    store.write(version, "rejected_lines", rejected_lines(src, dims))
+    lines = store.write(version, "source_lines", keyed_lines(src, dims, with_reason=True))
+    facts = lines.filter(F.col("_reject").isNull())
+    tables["revenue_fact"] = store.write(version, "revenue_fact", facts.select(*FACT_COLUMNS))
+    tables["revenue_by_category"] = store.write(version, "revenue_by_category", category_totals(facts, dims))
+    tables["daily_store_snapshot"] = store.write(version, "daily_store_snapshot", store_days(facts))
+    store.write(version, "rejected_lines", rejected_lines(lines))
     checks = store.write(version, "key_checks", _key_checks(tables))
     bad = checks.filter(F.col("violations") > 0).collect()
     if bad:

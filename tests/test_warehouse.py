@@ -1,6 +1,7 @@
 """Warehouse loads: incremental refreshes, idempotent publishing and the one-shot build."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,3 +124,35 @@ def test_build_checks_and_rejects(spark, request, which):
     # Keys agree across the written tables.
     prods = store.read("product_dimension")
     assert fact.join(prods, "productkey", "left_anti").count() == 0
+    # Every written table with a primary key is checked for it.
+    checked = {r[0] for r in store.read("key_checks").filter("check = 'primary key'").select("table_name").collect()}
+    assert {"revenue_by_category", "daily_store_snapshot", "customer_dimension", "store_dimension"} <= checked
+
+
+def test_new_shopper_and_outlet_keep_old_keys(spark, small_dir):
+    src = RetailSource.load(spark, small_dir)
+    folder = new_work_dir(spark, "test-keys")
+    before = retail.stored_dimensions(src, folder)
+    # Made-up members whose ids sort before all others, and one without an id.
+    shopper, outlet = src.shoppers.limit(1), src.outlets.limit(1)
+    grown = replace(src, shoppers=src.shoppers.unionByName(shopper.withColumn("customerid", F.lit("!")))
+                    .unionByName(shopper.withColumn("customerid", F.lit(None).cast("string"))),
+                    outlets=src.outlets.unionByName(outlet.withColumn("storeid", F.lit("!"))))
+    retail.stored_dimensions(grown, folder)
+    after = retail.stored_dimensions(grown, folder)
+    for old, new, key, added in ((before.customer, after.customer, "customerkey", 2), (before.store, after.store, "storekey", 1)):
+        top = old.agg(F.max(key)).first()[0]
+        assert _bag(new.filter(F.col(key) <= top)) == _bag(old)
+        assert sorted(r[0] for r in new.filter(F.col(key) > top).select(key).collect()) == list(range(top + 1, top + 1 + added))
+
+
+def test_loaded_products_are_published_once(spark, medium_dir):
+    src = RetailSource.load(spark, medium_dir)
+    t1, t2 = warehouse.default_load_times(src)
+    wh = warehouse.Warehouse(spark, new_work_dir(spark, "test-load-products"))
+    warehouse.initial_load(wh, src, t1)
+    held = wh.published_products().count()
+    staged = warehouse.load_products(wh, src, t2)
+    assert staged.count() > 0 and staged.filter("pdloaded").count() == 0
+    assert wh.published_products().count() == held + staged.count()
+    assert wh.products.rows().filter("not pdloaded").count() == 0
