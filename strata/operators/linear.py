@@ -17,6 +17,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Share of the largest eigenvalue or sum of squares below which a value is rounding.
+RANK_TOLERANCE = 1e-11
+TIE = 1e-9
+
 
 @dataclass
 class Gram:
@@ -101,40 +105,47 @@ class OlsFit:
     n: int
 
 
-def ols(g: Gram, cond_limit: float = 1e12, singular_ok: bool = False) -> OlsFit | None:
-    """Least squares with intercept from a Gram matrix.
+def least_norm_fit(g: Gram) -> tuple[np.ndarray, float, np.ndarray, int]:
+    """Feature coefficients, intercept, inverse of the centred cross products, and their rank.
 
-    None when there are too few rows, or when the design is singular unless
-    ``singular_ok``, which takes the minimum-norm solution instead.
+    Of all best fits this is the one with the smallest sum of squared feature
+    coefficients, so collinear features have a defined answer too. The inverse
+    is a pseudo-inverse where the rank is below the feature count.
     """
     k = len(g.names)
-    n = g.n
-    if n <= k + 1:
-        return None
-    xtx = g.matrix[: k + 1, : k + 1]
-    xty = g.matrix[: k + 1, k + 1]
-    yty = g.matrix[k + 1, k + 1]
-    if not np.all(np.isfinite(xtx)):
+    mean = g.matrix[0, 1:] / g.n
+    centred = g.matrix[1:, 1:] - g.n * np.outer(mean, mean)
+    values, vectors = np.linalg.eigh(centred[:k, :k])
+    used = values > RANK_TOLERANCE * values.max(initial=0.0)
+    inverse = (vectors[:, used] / values[used]) @ vectors[:, used].T
+    coef = inverse @ centred[:k, k]
+    return coef, float(mean[k] - coef @ mean[:k]), inverse, int(used.sum())
+
+
+def ols(g: Gram) -> OlsFit | None:
+    """Least squares with intercept from a Gram matrix (see ``least_norm_fit``).
+
+    None without a row more than the rank and the intercept need. The
+    t-statistic and p-value are NaN where the standard error is 0, and both R2
+    where y is constant.
+    """
+    if not g.n or not np.all(np.isfinite(g.matrix)):
         return None
-    singular = np.linalg.cond(xtx) > cond_limit
-    if singular and not singular_ok:
+    coef, intercept, inverse, rank = least_norm_fit(g)
+    dof = g.n - rank - 1
+    if dof <= 0:
         return None
-    inv = np.linalg.pinv(xtx) if singular else np.linalg.inv(xtx)
-    beta = inv @ xty
-    sse = max(float(yty - 2 * beta @ xty + beta @ xtx @ beta), 0.0)
-    ybar = xty[0] / n
-    sst = float(yty - n * ybar * ybar)
-    dof = n - k - 1
-    sigma2 = sse / dof
-    se = np.sqrt(np.maximum(np.diag(inv) * sigma2, 0.0))
-    with np.errstate(divide="ignore", invalid="ignore"):
-        t = beta / se
+    mean = g.matrix[0, 1:] / g.n
+    sst = float(g.matrix[-1, -1] - g.n * mean[-1] ** 2)
+    sst = sst if sst > RANK_TOLERANCE * abs(g.matrix[-1, -1]) else 0.0
+    sse = sst - float(coef @ (g.matrix[1:-1, -1] - g.n * mean[:-1] * mean[-1]))
+    sse = sse if sse > RANK_TOLERANCE * sst else 0.0
+    variance = np.append(np.diag(inverse), 1 / g.n + mean[:-1] @ inverse @ mean[:-1]) * sse / dof
+    beta, se = np.append(coef, intercept), np.sqrt(np.maximum(variance, 0.0))
+    t = np.divide(beta, se, out=np.full(len(beta), np.nan), where=se > 0)
     p = np.array([t_two_sided_p(float(x), dof) for x in t])
     r2 = 1 - sse / sst if sst > 0 else float("nan")
-    adj = 1 - (1 - r2) * (n - 1) / dof
-    # Intercept statistics come last, after the features.
-    order = list(range(1, k + 1)) + [0]
-    return OlsFit(g.names + ["const"], beta[order], se[order], t[order], p[order], r2, adj, sse, n)
+    return OlsFit(g.names + ["const"], beta, se, t, p, r2, 1 - (1 - r2) * (g.n - 1) / dof, sse, g.n)
 
 
 def predictions(fit: OlsFit, features: Sequence[str | Column]) -> Column:
@@ -163,17 +174,14 @@ def uncentred_vif(g: Gram) -> dict[str, float | None]:
 
 
 def rfe(g: Gram, keep: int) -> dict[str, int]:
-    """Ranking by recursive elimination: refit, drop the smallest |coef| (ties: later feature)."""
+    """Ranking by recursive elimination: refit and drop the smallest |coef|.
+
+    Coefficients closer than TIE to the smallest are tied, and the latest
+    feature among them goes.
+    """
     current = list(g.names)
-    ranking = {f: 1 for f in current}
     dropped: list[str] = []
-    while len(current) > keep:
-        fit = ols(g.sub(current), singular_ok=True)
-        if fit is None:
-            break
-        coefs = np.abs(fit.coef[:-1])
-        smallest = min(range(len(current)), key=lambda i: (coefs[i], -i))
-        dropped.append(current.pop(smallest))
-    for step, f in enumerate(reversed(dropped)):
-        ranking[f] = step + 2
-    return ranking
+    while g.n and len(current) > keep:
+        size = np.abs(least_norm_fit(g.sub(current))[0])
+        dropped.append(current.pop(int(np.flatnonzero(size < size.min() + TIE)[-1])))
+    return {f: 1 for f in g.names} | {f: step + 2 for step, f in enumerate(reversed(dropped))}

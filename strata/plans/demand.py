@@ -114,11 +114,16 @@ def _design_gram(days: DataFrame) -> tuple[DataFrame, Gram]:
     return wide, gram(wide, kept, kept, "y")
 
 
+def _number(x: float) -> float | None:
+    """``x`` for a nullable column: NaN is null."""
+    return None if math.isnan(x) else float(x)
+
+
 def _fit_rows(fit, spark: SparkSession) -> DataFrame:
     schema = "term string, coef double, std_err double, t double, p_value double, r2 double, adj_r2 double"
     if fit is None:
         return spark.createDataFrame([], schema)
-    rows = [(term, float(c), float(s), float(t), float(p), float(fit.r2), float(fit.adj_r2))
+    rows = [(term, *map(_number, (c, s, t, p, fit.r2, fit.adj_r2)))
             for term, c, s, t, p in zip(fit.terms, fit.coef, fit.std_err, fit.t, fit.p)]
     return spark.createDataFrame(rows, schema)
 
@@ -190,7 +195,7 @@ def demand_regression(days: DataFrame, test_size: float = 0.3, seed: int = 100,
     g = gram(wide_train, usable, usable, "y")
     ranking = rfe(g, keep)
     chosen = [f for f in usable if ranking[f] == 1]
-    fit = ols(g.sub(chosen), singular_ok=True)
+    fit = ols(g.sub(chosen))
     schema = "train_r2 double, train_adj_r2 double, test_r2 double, test_mse double, test_rmse double"
     if fit is None:
         return spark.createDataFrame([], schema)
@@ -205,7 +210,7 @@ def demand_regression(days: DataFrame, test_size: float = 0.3, seed: int = 100,
     test_r2 = 1 - s["sse"] / (s["vy"] * s["n"]) if s["vy"] else None
     mse = s["mse"]
     return spark.createDataFrame(
-        [(float(fit.r2), float(fit.adj_r2), test_r2, mse, None if mse is None else math.sqrt(mse))], schema)
+        [(_number(fit.r2), _number(fit.adj_r2), test_r2, mse, None if mse is None else math.sqrt(mse))], schema)
 
 
 def compare_feature_sets(days: DataFrame, keep: int = 16, fits: int = 10) -> DataFrame:
@@ -222,15 +227,15 @@ def compare_feature_sets(days: DataFrame, keep: int = 16, fits: int = 10) -> Dat
         if not current:
             break
         sub = g.sub(current)
-        fit = ols(sub, singular_ok=True)
+        fit = ols(sub)
         if fit is None:
             break
         vif = uncentred_vif(sub)
         for term, c, p in zip(fit.terms, fit.coef, fit.p):
             v = vif.get(term)
-            rows.append((step, term, float(c), float(p), None if v is None else _half_up_2(v),
-                         float(fit.r2), float(fit.adj_r2)))
-        worst = max(range(len(current)), key=lambda i: (fit.p[i], i))
+            rows.append((step, term, float(c), _number(p), None if v is None else _half_up_2(v),
+                         _number(fit.r2), _number(fit.adj_r2)))
+        worst = max(range(len(current)), key=lambda i: (_number(fit.p[i]) or 0.0, i))
         current = current[:worst] + current[worst + 1:]
     return days.sparkSession.createDataFrame(
         rows, "fit int, term string, coef double, p_value double, vif double, r2 double, adj_r2 double")

@@ -36,22 +36,22 @@ def test_design_matrix_scaled_and_dummies(days):
 
 def test_ols_matches_numpy(days):
     names, x, y = _design(days)
-    xd = np.column_stack([x, np.ones(len(y))])
-    beta, *_ = np.linalg.lstsq(xd, y, rcond=None)
+    centred = x - x.mean(axis=0)
+    inverse, rank = np.linalg.pinv(centred, rcond=1e-9), np.linalg.matrix_rank(centred, 1e-6)
+    assert rank < len(names)  # season follows from month, so the least-norm fit is the one meant
+    beta = inverse @ (y - y.mean())
+    resid = y - y.mean() - centred @ beta
     got = {r["term"]: r for r in demand.demand_ols(days).collect()}
-    if np.linalg.matrix_rank(xd) < xd.shape[1]:
-        # Season follows from month, so the full design is collinear: no fit.
-        assert got == {}
-        assert demand.demand_fit_metrics(days).count() == 0
-        return
     assert list(got) == names + ["const"]
-    for term, b in zip(names + ["const"], beta):
-        assert abs(got[term]["coef"] - b) < 1e-6 * max(1, abs(b))
-    resid = y - xd @ beta
+    assert np.allclose([got[n]["coef"] for n in names], beta, atol=1e-7)
+    assert abs(got["const"]["coef"] - (y.mean() - x.mean(axis=0) @ beta)) < 1e-7
+    sigma = np.sqrt((resid ** 2).sum() / (len(y) - rank - 1))
+    assert np.allclose([got[n]["std_err"] for n in names], sigma * np.sqrt((inverse ** 2).sum(axis=1)), rtol=1e-5)
     r2 = 1 - (resid ** 2).sum() / ((y - y.mean()) ** 2).sum()
     assert abs(got["const"]["r2"] - r2) < 1e-9
     m = demand.demand_fit_metrics(days).first()
     assert abs(m["r2"] - r2) < 1e-9 and abs(m["mse"] - (resid ** 2).mean()) < 1e-12
+    assert demand.demand_residual_histogram(days).count() == 20
 
 
 def test_vif_matches_numpy(days):
@@ -65,10 +65,15 @@ def test_vif_matches_numpy(days):
         assert got[n] is None or abs(got[n] - round(1 / (1 - r2), 2)) <= 0.011
 
 
-def test_rfe_keeps_sixteen(days):
-    ranks = {r["feature"]: r["ranking"] for r in demand.demand_rfe(days).collect()}
-    assert sum(1 for r in ranks.values() if r == 1) == 16
-    assert sorted(r for r in ranks.values() if r > 1) == list(range(2, len(ranks) - 14))
+def test_rfe_matches_numpy(days):
+    names, x, y = _design(days)
+    left, expected = list(range(len(names))), {}
+    while len(left) > 16:
+        part = x[:, left] - x[:, left].mean(axis=0)
+        size = np.abs(np.linalg.pinv(part, rcond=1e-9) @ (y - y.mean()))
+        expected[names[left.pop(int(np.flatnonzero(size < size.min() + 1e-9)[-1]))]] = len(left) - 15
+    got = {r["feature"]: r["ranking"] for r in demand.demand_rfe(days).collect()}
+    assert got == {n: expected.get(n, 1) for n in names}
 
 
 def test_regression_laws(days):
