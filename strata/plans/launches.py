@@ -258,7 +258,7 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     dlon = F.radians(lon2) - F.radians(lon1)
     a = (F.pow(F.sin(dlat / 2), 2)
          + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(dlon / 2), 2))
-    return F.lit(radius) * 2 * F.atan2(F.sqrt(a), F.sqrt(1 - a))
+    return F.lit(radius) * 2 * F.atan2(F.sqrt(a), F.sqrt(F.greatest(1 - a, F.lit(0.0))))
 
 
 def launchpad_distances(docs: LaunchDocuments) -> DataFrame:
@@ -280,6 +280,27 @@ def launchpad_distances(docs: LaunchDocuments) -> DataFrame:
                        (F.row_number().over(w) == 1).alias("nearest"))
 
 
+def nearest_landmarks(docs: LaunchDocuments, landmarks: DataFrame) -> DataFrame:
+    """The closest landmark of each kind to each launch pad, with its distance.
+
+    Pads are a fixed reference set, so each landmark meets the same few pads
+    however many landmarks there are, and only the closest of a task leaves it.
+    Equal distances go to the smaller id. Coordinates outside the globe are
+    missing.
+    """
+    on_globe = (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)
+    pads = docs.launchpads.filter(on_globe).select(F.col("doc_id").alias("site_id"), F.col("name").alias("site"),
+                                                   F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"))
+    distance = haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("latitude"), F.col("longitude"))
+    closest = F.min(F.struct(distance.alias("distance_km"), "landmark_id", F.col("name").alias("landmark_name")))
+    return (landmarks.filter(on_globe).crossJoin(F.broadcast(pads)).groupBy("site_id", "site", "kind").agg(closest.alias("closest"))
+            .select("site_id", "site", "kind", "closest.landmark_id", "closest.landmark_name", "closest.distance_km"))
+
+
+def nearest_landmarks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nearest_landmarks(LaunchDocuments.load(spark, data_dir), read_table(spark, data_dir, "landmarks"))
+
+
 # ---------------------------------------------------------------- flat launch log
 
 def launch_log(docs: LaunchDocuments) -> DataFrame:

@@ -119,6 +119,17 @@ SELECT from_site, to_site, distance_km,
 FROM d
 """
 
+NEAREST_LANDMARKS_SQL = _DOCS + """,
+d AS (SELECT a.doc_id AS site_id, a.name AS site, m.kind, m.landmark_id, m.name AS landmark_name,
+        6373.0 * 2 * asin(least(1, sqrt(pow(sin((radians(m.latitude) - radians(a.latitude)) / 2), 2)
+          + cos(radians(a.latitude)) * cos(radians(m.latitude)) * pow(sin((radians(m.longitude) - radians(a.longitude)) / 2), 2))))
+        AS distance_km
+      FROM pad a JOIN landmarks m ON abs(a.latitude) <= 90 AND abs(a.longitude) <= 180
+                                 AND abs(m.latitude) <= 90 AND abs(m.longitude) <= 180)
+SELECT site_id, site, kind, landmark_id, landmark_name, distance_km FROM d
+QUALIFY row_number() OVER (PARTITION BY site_id, kind ORDER BY distance_km, landmark_id) = 1
+"""
+
 LAUNCH_LOG_SQL = _LOG + "SELECT * FROM log"
 
 LAUNCH_SITES_SQL = _LOG + "SELECT DISTINCT launch_site FROM log WHERE launch_site IS NOT NULL"

@@ -35,7 +35,7 @@ from strata.plans import retail
 from strata.plans.retail import (FACT_COLUMNS, Dimensions, RetailSource, category_totals, keyed_lines,
                                  store_days, stored_dimensions)
 from strata.session import new_work_dir
-from strata.sources.staging import BATCH, StagedTable, VersionedStore, read_published
+from strata.sources.staging import BATCH, StagedTable, VersionedStore, add_members, read_published
 
 PRODUCT_COLUMNS = ["productkey", "productid", "productname", "producttype", "vendorid", "vendorname",
                    "categoryid", "categoryname", "productsalesprice", "productdailyrentalprice",
@@ -225,6 +225,34 @@ def publish_pending_batches_job(spark: SparkSession, data_dir: str) -> DataFrame
     return publish_pending_batches(wh)
 
 
+# ---------------------------------------------------------------- member keys across loads
+
+LOAD_TIMES = (dt.datetime(2023, 4, 1), dt.datetime(2023, 5, 1))
+
+
+def member_keys(src: RetailSource, folder: str, times: tuple[dt.datetime, dt.datetime] = LOAD_TIMES) -> DataFrame:
+    """Surrogate keys of customers and stores after each of two loads.
+
+    Both dimensions are stored under ``folder`` and hold the members that a
+    transaction which had landed by the load names. ``key_before`` is null for
+    members that the first load did not know.
+    """
+    parts = []
+    for name, member_id, members in (("customer", "customerid", retail.customer_members(src)),
+                                     ("store", "storeid", retail.store_members(src))):
+        # The first load's keys are read before the second adds files to the same folder.
+        loads = [add_members(members.join(src.visible_at(t).transactions, member_id, "left_semi"), f"{folder}/{name}_dimension",
+                             [member_id], f"{name}key").select(member_id, f"{name}key").checkpoint() for t in times]
+        before, after = (keys.withColumnRenamed(f"{name}key", key) for keys, key in zip(loads, ("key_before", "key_after")))
+        parts.append(after.join(before, member_id, "left").select(
+            F.lit(name).alias("dimension"), F.col(member_id).alias("member_id"), "key_before", "key_after"))
+    return parts[0].unionByName(parts[1])
+
+
+def member_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return member_keys(RetailSource.load(spark, data_dir), new_work_dir(spark, "member-keys"))
+
+
 # ---------------------------------------------------------------- initial build
 
 REJECT_REASONS = ("orphan line", "unknown customer", "unknown store", "unknown product",

@@ -55,6 +55,16 @@ def rain_share_by_location(weather: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("days") / F.sum("days").over(per_location))
 
 
+def station_first_readings(obs: DataFrame) -> DataFrame:
+    """Per station the first known value of every measure, each column on its own.
+
+    Values of one row may thus come from several days. Where rows of one day
+    differ, the smallest value counts.
+    """
+    first = lambda c: F.min(F.when(F.col(c).isNotNull() & F.col("obs_date").isNotNull(), F.struct("obs_date", c)))[c].alias(c)
+    return nan_to_null(obs).groupBy("location").agg(*map(first, [*NUMERIC, *DIRECTIONS, "raintoday", "raintomorrow"]))
+
+
 def weather_describe(weather: DataFrame, cols=tuple(NUMERIC)) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each numeric column."""
     cols = list(cols)
@@ -386,3 +396,7 @@ def rain_roc_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_threshold_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return threshold_sweep(_scored(spark, data_dir))
+
+
+def station_first_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_first_readings(read_table(spark, data_dir, "weather_obs"))

@@ -162,3 +162,12 @@ SELECT cutoff,
     AS specificity
 FROM cuts LEFT JOIN scored ON true GROUP BY cutoff
 """
+
+_MEASURES = ("mintemp", "maxtemp", "rainfall", "evaporation", "sunshine", "windgustspeed", "windspeed9am", "windspeed3pm", "humidity9am",
+             "humidity3pm", "pressure9am", "pressure3pm", "cloud9am", "cloud3pm", "temp9am", "temp3pm")
+_TEXTS = ("windgustdir", "winddir9am", "winddir3pm", "raintoday", "raintomorrow")
+STATION_FIRST_READINGS_SQL = f"""
+SELECT location, {', '.join(f"arg_min({c}, obs_date) FILTER (NOT isnan({c})) AS {c}" for c in _MEASURES)},
+       {', '.join(f"arg_min({c}, obs_date) FILTER ({c} IS NOT NULL) AS {c}" for c in _TEXTS)}
+FROM weather_obs GROUP BY location
+"""

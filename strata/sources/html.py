@@ -140,3 +140,100 @@ def html_table_rows(pages: DataFrame, css_class: str | None = None,
             yield pd.DataFrame(out, columns=["page_id", "table_no", "row_no", "row_head", "cells", "links"])
 
     return pages.select(F.col(id_col).cast("long").alias(id_col), html_col).mapInPandas(parse, TABLE_ROW_SCHEMA)
+
+
+class _Tables(HTMLParser):
+    """The tables of one class, as rows of cells of (tag, content).
+
+    Content is a list of texts, start tags (``<a``) and end tags (``>a``).
+    Character references are decoded and comments skipped by the base class.
+    """
+
+    def __init__(self, css_class: str):
+        super().__init__(convert_charrefs=True)
+        self.css_class = css_class
+        self.tables: list[list[list[tuple[str, list[str]]]]] = []
+        # One entry for each open table: its rows, or None for another class.
+        self._open: list[list | None] = []
+        self._cell: list[str] | None = None
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "table":
+            rows = [] if dict(attrs).get("class") == self.css_class else None
+            if rows is not None:
+                self.tables.append(rows)
+            self._open.append(rows)
+            self._cell = None
+        elif tag == "tr" and self._open:
+            self._cell = None
+            if self._open[-1] is not None:
+                self._open[-1].append([])
+        elif tag in ("td", "th") and self._open:
+            rows = self._open[-1]
+            self._cell = None if rows is None else []
+            if rows is not None:
+                rows[-1:] = rows[-1:] or [[]]
+                rows[-1].append((tag, self._cell))
+        elif self._cell is not None:
+            self._cell.append(f"<{tag}")
+
+    def handle_endtag(self, tag):
+        if tag == "table" and self._open:
+            self._open.pop()
+            self._cell = None
+        elif tag in ("td", "th", "tr"):
+            self._cell = None
+        elif self._cell is not None:
+            self._cell.append(f">{tag}")
+
+    def handle_data(self, data):
+        if self._cell is not None:
+            self._cell.append(f" {data}")
+
+
+def _without_first(content: list[str], tag: str) -> list[str]:
+    """``content`` with a space in place of its first ``tag`` element."""
+    if f"<{tag}" not in content:
+        return content
+    start = end = content.index(f"<{tag}")
+    depth = 0 if tag == "br" else 1
+    while depth and end + 1 < len(content):
+        end += 1
+        depth += (content[end] == f"<{tag}") - (content[end] == f">{tag}")
+    return [*content[:start], "  ", *content[end + 1:]]
+
+
+def _text(content: list[str]) -> str:
+    return "".join(part[1:] for part in content if part[0] == " ")
+
+
+def _label(content: list[str]) -> str:
+    """A header's text without its first line break, link and footnote mark, on one line."""
+    for tag in ("br", "a", "sup"):
+        content = _without_first(content, tag)
+    return " ".join(_text(content).split())
+
+
+TABLE_SCHEMA = "page_id long, table_no int, rows array<array<struct<tag:string,text:string,label:string>>>"
+
+
+def html_tables(pages: DataFrame, css_class: str) -> DataFrame:
+    """One record per table whose class attribute is ``css_class``, numbered from 1 within its page.
+
+    ``rows`` holds the cells of each row: the tag, the whole text, and the
+    ``label``, which is the text of a header without its first line break, link
+    and footnote mark. Pages without html have no tables, nor have comments.
+    """
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for page_id, page in zip(batch["page_id"], batch["html"]):
+                parser = _Tables(css_class)
+                parser.feed(page)
+                parser.close()
+                for number, rows in enumerate(parser.tables, 1):
+                    out.append((page_id, number, [[{"tag": tag, "text": _text(content), "label": _label(content)} for tag, content in row]
+                                                  for row in rows]))
+            yield pd.DataFrame(out, columns=["page_id", "table_no", "rows"])
+
+    return pages.select("page_id", "html").filter("html is not null").mapInPandas(parse, TABLE_SCHEMA)

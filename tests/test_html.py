@@ -62,3 +62,20 @@ def test_title_ignores_comments_and_may_be_unclosed(spark):
                                    (3, "<p>none</p>")], "page_id long, html string")
     got = {r["page_id"]: r["title"] for r in html_titles(pages).collect()}
     assert got == {1: "New & true", 2: "Open", 3: None}
+
+
+def test_launch_table_masses_and_headers(spark):
+    from strata.plans.scraped import launch_table_headers, scraped_payload_mass
+    # Made-up launch tables: one of another class, one in a comment, one that counts.
+    row = lambda head, mass: f"<tr><th>{head}\n</th><td>a</td><td>b</td><td>c</td><td>d</td><td>{mass}</td></tr>"
+    page = ("<table class='wikitable'>" + row("1", "5 kg") + "</table><!-- <table class='wikitable plainrowheaders collapsible'></table> -->"
+            "<table class='wikitable plainrowheaders collapsible'><tr><th>Launch<br/>outcome</th><th>time (<a href='/u'>UTC</a>)</th>"
+            "<th>Mass<sup><a>[b]</a></sup></th><th><a>gone</a></th></tr>"
+            + row("7", "4,700&#160;kg (10,362&#160;lb)") + row("note", "1 kg") + row("8", "524\u20131,524.5 kg<sup>[9]</sup>")
+            + row("9", "Unknown") + row("10", "&nbsp;") + "<tr><th>11</th><td>short</td></tr></table>")
+    pages = spark.createDataFrame([(1, page), (2, None), (3, "")], "page_id long, html string")
+    got = sorted(map(tuple, scraped_payload_mass(pages).collect()))
+    assert got == [(1, 1, 1, 7, "4,700 kg", 4700.0), (1, 1, 2, 8, "524\u20131,524.5 kg", 1524.5), (1, 1, 3, 9, "Unknown", None),
+                   (1, 1, 4, 10, None, None), (1, 1, 5, 11, None, None)]
+    names = sorted(map(tuple, launch_table_headers(pages).collect()))
+    assert names == [(1, 1, 1, "Launch outcome"), (1, 1, 2, "time ( )"), (1, 1, 3, "Mass"), (1, 1, 4, "note")]

@@ -56,3 +56,9 @@ def test_quarantine_holds_bad_bodies(spark):
     docs = L.LaunchDocuments.parse(df)
     assert [r["name"] for r in docs.rockets.collect()] == ["Alpha"]
     assert [r["doc_id"] for r in docs.quarantine.collect()] == ["r2"]
+
+
+@pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])
+def test_nearest_landmarks_match_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same(L.nearest_landmarks_job(spark, data_dir), data_dir, launches_sql.NEAREST_LANDMARKS_SQL)

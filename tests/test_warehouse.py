@@ -156,3 +156,21 @@ def test_loaded_products_are_published_once(spark, medium_dir):
     assert staged.count() > 0 and staged.filter("pdloaded").count() == 0
     assert wh.published_products().count() == held + staged.count()
     assert wh.products.rows().filter("not pdloaded").count() == 0
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_members_keep_their_keys(spark, request, which):
+    src = RetailSource.load(spark, request.getfixturevalue(which))
+    folder = new_work_dir(spark, "test-members")
+    rows = warehouse.member_keys(src, folder).collect()
+    for name, member_id in (("customer", "customerid"), ("store", "storeid")):
+        mine = [r for r in rows if r["dimension"] == name]
+        known = (src.shoppers if name == "customer" else src.outlets).select(member_id).distinct()
+        named = src.visible_at(warehouse.LOAD_TIMES[1]).transactions.select(member_id).distinct()
+        assert {r["member_id"] for r in mine} == {r[0] for r in known.join(named, member_id).collect()}
+        old = {r["key_before"] for r in mine if r["key_before"] is not None}
+        new = {r["key_after"] for r in mine if r["key_before"] is None}
+        assert all(r["key_before"] in (None, r["key_after"]) for r in mine)
+        assert len(old) + len(new) == len(mine) and (not old or not new or min(new) > max(old))
+    again = {(r["dimension"], r["member_id"], r["key_after"]) for r in warehouse.member_keys(src, folder).collect()}
+    assert again == {(r["dimension"], r["member_id"], r["key_after"]) for r in rows}

@@ -61,3 +61,9 @@ def test_train_test_split_exact_count(spark, medium_dir):
     n = subs.count()
     assert split.filter(F.col("split") == "test").count() == math.ceil(n * 0.3)
     assert split.count() == n
+
+
+@pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])
+def test_first_readings_match_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same(W.station_first_readings_job(spark, data_dir), data_dir, weather_sql.STATION_FIRST_READINGS_SQL)
