@@ -117,3 +117,39 @@ def test_models_report_metrics(spark, features):
     pca = {r["variant"]: r for r in churn_model.churn_pca(spark, features).collect()}
     assert set(pca) == {"all", "pca15"}
     assert all(0.0 <= v <= 1.0 for r in pca.values() for v in list(r)[1:])
+
+
+@pytest.fixture(scope="module")
+def made_up(spark):
+    """Made-up subscribers, a fifth of whom churn, mostly those with a low first feature."""
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(400, 6)) * [1, 10, 1, 1, 0.1, 1]
+    churn = x[:, 0] + rng.normal(scale=0.7, size=400) < -1
+    rows = [(i, int(c), [float(v) for v in r], [f"f{j}" for j in range(6)]) for i, (c, r) in enumerate(zip(churn, x))]
+    return spark.createDataFrame(rows, "mobile_number long, churn int, features array<double>, feature_names array<string>").cache()
+
+
+def test_campaign_list_laws(made_up):
+    rows = churn_model.churn_campaign_list(made_up).collect()
+    assert len(rows) == 400 == len({r["mobile_number"] for r in rows})
+    for label in (0, 1):
+        sizes = [sum(r["fold"] == fold and r["churn"] == label for r in rows) for fold in range(1, 6)]
+        assert max(sizes) - min(sizes) <= 1
+    ordered = sorted(rows, key=lambda r: (-r["churn_risk"], r["mobile_number"]))
+    assert [r["risk_decile"] for r in ordered] == [i // 40 + 1 for i in range(400)]
+    assert sum(r["churn"] for r in ordered[:40]) / 40 >= 2 * sum(r["churn"] for r in rows) / 400
+
+
+def test_penalised_logit_is_the_minimum(made_up):
+    model = churn_model._logit(made_up, [0, 2, 3], 400)
+    rows = made_up.collect()
+    x, y = np.array([r["features"] for r in rows])[:, [0, 2, 3]], np.array([r["churn"] for r in rows])
+    w = model.coefficients.toArray()
+    error = 1 / (1 + np.exp(-(x @ w + model.intercept))) - y
+    # The slope of the summed loss plus half the squared coefficients is zero.
+    assert np.allclose(x.T @ error + w, 0, atol=0.05) and abs(error.sum()) < 0.05
+
+
+def test_component_model_finds_the_churners(spark, made_up):
+    got = {r["variant"]: r["roc_auc"] for r in churn_model.churn_pca(spark, made_up).collect()}
+    assert got["all"] > 0.8 and got["pca15"] > 0.8
