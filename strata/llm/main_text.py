@@ -9,7 +9,7 @@ host's winning path.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -33,42 +33,67 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s",
           "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 #: Elements, and words in class, id or role, of what surrounds an article.
-SURROUNDINGS = {"aside", "button", "dialog", "footer", "form", "header", "menu", "nav"}
+SURROUNDINGS = {"aside", "button", "dialog", "footer", "header", "menu", "nav"}
 SURROUNDING_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
                      "cookies", "disqus", "footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
                      "notice", "pagination", "popup", "promo", "promotion", "related", "reply", "share", "sharing", "sidebar", "social",
                      "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Words of what readers add, which may be longer than the article.
+COMMENT_WORDS = {"comment", "comments", "disqus", "reply"}
 ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
 #: A path wins if it is the deepest with this share of its host's highest score.
 NEAR_BEST, ARTICLE_BONUS = 0.8, 1.5
 
 
 @lru_cache(maxsize=10_000)
-def _element(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's step in a generalised path, and whether it surrounds the article."""
+def _element(tag: str, attributes: str) -> tuple[str, frozenset[str]]:
+    """An element's step in a generalised path, and the names by which it may surround the article."""
     words = lambda pattern: {w for value in pattern.findall(attributes) for w in re.findall(r"[a-z]+", value.lower())}
-    around = tag in SURROUNDINGS or tag not in ("html", "body", "main", "article") and bool(words(NAMES) & SURROUNDING_WORDS)
-    return ".".join([tag, *sorted(words(CLASSES))]), around
+    names = frozenset() if tag in ("html", "body") else frozenset(words(NAMES) & SURROUNDING_WORDS | {tag} & {"form"})
+    return ".".join([tag, *sorted(words(CLASSES))]), names
 
 
-def text_segments(html: str) -> Iterator[tuple[str, str, bool]]:
+def _surrounding(names: list[frozenset[str]], texts: list[tuple[int, tuple[int, ...], tuple[int, ...] | None]]) -> set[int]:
+    """Which of the elements with ``names`` do surround the article, and do not hold it.
+
+    ``texts`` are the unlinked ones: size, the named elements around the text,
+    and those around its article or main element, if it has one. An element
+    holds the article if most text of such elements, or of the page without its
+    comments, lies in it. A name that most of the text bears in pieces tells nothing.
+    """
+    comments = {i for i, own in enumerate(names) if own & COMMENT_WORDS}
+    counted = [x for x in texts if comments.isdisjoint(x[1])] or texts
+    held, marked, by_name = Counter(), Counter(), Counter()
+    for size, inside, _ in counted:
+        held.update(dict.fromkeys(inside, size))
+    for size, _, holders in texts:
+        marked.update(dict.fromkeys(holders or (), size))
+    total, in_articles = sum(x[0] for x in counted), sum(x[0] for x in texts if x[2] is not None)
+    around = {i for i in range(len(names)) if 2 * held[i] <= total and 2 * marked[i] <= in_articles}
+    for size, inside, _ in counted:
+        by_name.update(dict.fromkeys({name for i in inside if i in around for name in names[i]}, size))
+    return {i for i in around if any(2 * by_name[name] <= total for name in names[i])}
+
+
+def text_segments(html: str) -> list[tuple[str, str, bool]]:
     """(container path, text, whether linked) of what lies outside the surroundings, in page order.
 
     Where a block begins or ends, a space separates its text from the next.
     Unclosed elements end with the one around them, and a paragraph at the next block.
     """
-    opened: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
-    at = 0
+    # Tag, path, whether in surroundings, whether linked, named elements around, and those around the article or main element.
+    opened: list[tuple] = [("", "", False, False, (), None)]
+    names, found_texts, at = [], [], 0
     for found in MARKUP.finditer(html):
-        _, path, around, linked = opened[-1]
+        _, path, around, linked, inside, holders = opened[-1]
         if found.start() > at and not around:
-            yield path, unescape(html[at:found.start()]), linked
+            found_texts.append((path, unescape(html[at:found.start()]), linked, inside, holders))
         at = found.end()
         tag = (found[3] or "").lower()
         if not tag:
             continue
         if tag not in INLINE and not around:
-            yield path, " ", linked
+            found_texts.append((path, " ", linked, inside, holders))
         if found[2]:
             depth = next((i for i in range(len(opened) - 1, 0, -1) if opened[i][0] == tag), 0)
             if depth:
@@ -78,11 +103,19 @@ def text_segments(html: str) -> Iterator[tuple[str, str, bool]]:
                 depth = next((i for i in range(len(opened) - 1, 0, -1) if opened[i][0] not in INLINE), 0)
                 if opened[depth][0] == "p":
                     del opened[depth:]
-            _, path, around, linked = opened[-1]
-            step, new = _element(tag, found[4])
-            opened.append((tag, f"{path}>{step}" if tag in CONTAINERS else path, around or new, linked or tag == "a"))
+            _, path, around, linked, inside, holders = opened[-1]
+            step, own = _element(tag, found[4])
+            if tag in ("article", "main"):
+                holders = holders if own else inside
+            elif own:
+                inside = (*inside, len(names))
+                names.append(own)
+            opened.append((tag, f"{path}>{step}" if tag in CONTAINERS else path, around or tag in SURROUNDINGS, linked or tag == "a", inside, holders))
     if not opened[-1][2]:
-        yield opened[-1][1], unescape(html[at:]), opened[-1][3]
+        found_texts.append((opened[-1][1], unescape(html[at:]), *opened[-1][3:]))
+    surrounding = _surrounding(names, [(len("".join(text.split())), inside, holders) for _, text, linked, inside, holders in found_texts
+                                       if not linked and text.strip()]) if names else set()
+    return [(path, text, linked) for path, text, linked, inside, _ in found_texts if surrounding.isdisjoint(inside)]
 
 
 def container_scores(html: str) -> dict[str, float]:
@@ -108,7 +141,7 @@ def best_path(scores: dict[str, float]) -> str:
 
 def text_within(html: str, path: str | None) -> str:
     """The text of the containers with ``path``; of the page's own best path if it has none."""
-    segments = list(text_segments(html))
+    segments = text_segments(html)
     inside = [text for own, text, _ in segments if own == path or own.startswith(f"{path}>")] if path is not None else []
     if not inside:
         path = best_path(container_scores(html))

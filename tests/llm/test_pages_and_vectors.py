@@ -7,7 +7,7 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from strata.llm.main_text import main_text
+from strata.llm.main_text import main_text, text_segments
 from strata.llm.nearest_vectors import nearest_vectors
 from strata.llm.top_products import top_products
 from strata.llm.url_filter import judge_urls, split_name
@@ -32,6 +32,19 @@ def test_main_text_leaves_out_surroundings(spark):
     assert got[2] == (text, len(text)) and got[8] == ("", 0) and got[9] == ("only words", 10) and len(got) == 6
 
 
+def test_wrappers_named_like_surroundings_keep_their_article():
+    # Made-up pages; only what the wrapper is called differs from a plain one.
+    read = lambda html: " ".join("".join(text for _, text, _ in text_segments(html)).split())
+    article, sidebar = "<article><h1>Head</h1><p>A long enough text</p></article>", '<div class="sidebar"><p>Also new</p></div>'
+    for wrapper in ('div class="layout with-sidebar"', 'div class="no-sidebar"', 'div class="elementor-widget"', 'form id="page"', 'div class="comments-open"'):
+        for inner in (article, article.replace("article", "div")):
+            assert read(f"<body><{wrapper}>{inner}{sidebar}</{wrapper.split()[0]}></body>") == "Head A long enough text"
+    pieces = "".join(f'<div class="widget w{i}"><p>Part {i}</p></div>' for i in range(4))
+    assert read(f"<body>{pieces}</body>") == "Part 0 Part 1 Part 2 Part 3"
+    comments = '<div class="comments"><article class="comment"><p>' + "I think so too. " * 20 + "</p></article></div>"
+    assert read(f"<body>{article}{comments}</body>") == read(f"<body><div>{article}</div>{comments}</body>") == "Head A long enough text"
+
+
 def test_urls_by_rules_and_words(spark):
     assert split_name("freecasinobonus", {"free": 5, "casino": 2, "bonus": 3, "on": 50}, 100) == ["free", "casino", "bonus"]
     text = "<p>free news casino garden</p>" * 5
