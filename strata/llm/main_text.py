@@ -1,17 +1,18 @@
-"""Main text of web pages, from container paths that a host's pages agree on.
+"""Main text of web pages, without what a host repeats around it.
 
-Pages of one host share a template. Each page scores its containers by the text
-they hold, the scores are summed by host and generalised path (tags and
-classes, without numbers), and every page is then read again through its
-host's winning path.
+Pages of one host share a template. A container whose own text stays the same
+while the pages' longest text changes belongs to the template. Every page
+keeps its remaining text, in page order, but lists of links outside its main
+container, and what surrounds an element that the page itself marks as article.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -41,7 +42,8 @@ SURROUNDING_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcru
 #: Words of what readers add, which may be longer than the article.
 COMMENT_WORDS = {"comment", "comments", "disqus", "reply"}
 ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
-#: A path wins if it is the deepest with this share of its host's highest score.
+#: A page's main container is the deepest with this share of the highest score. Article and
+#: main elements with this share of the page's text are taken at their word.
 NEAR_BEST, ARTICLE_BONUS = 0.8, 1.5
 
 
@@ -58,21 +60,30 @@ def _surrounding(names: list[frozenset[str]], texts: list[tuple[int, tuple[int,
 
     ``texts`` are the unlinked ones: size, the named elements around the text,
     and those around its article or main element, if it has one. An element
-    holds the article if most text of such elements, or of the page without its
-    comments, lies in it. A name that most of the text bears in pieces tells nothing.
+    holds the article if most text of such elements lies in it or, where none is
+    free of smaller named elements, most of the page's without its comments.
+    A name that most of the text bears in pieces tells nothing.
     """
+    def holding_most(texts: list[tuple]) -> set[int]:
+        held = Counter()
+        for size, inside, _ in texts:
+            held.update(dict.fromkeys(inside, size))
+        total = sum(x[0] for x in texts)
+        return {i for i, size in held.items() if 2 * size > total}
+
     comments = {i for i, own in enumerate(names) if own & COMMENT_WORDS}
     counted = [x for x in texts if comments.isdisjoint(x[1])] or texts
-    held, marked, by_name = Counter(), Counter(), Counter()
-    for size, inside, _ in counted:
-        held.update(dict.fromkeys(inside, size))
-    for size, _, holders in texts:
-        marked.update(dict.fromkeys(holders or (), size))
-    total, in_articles = sum(x[0] for x in counted), sum(x[0] for x in texts if x[2] is not None)
-    around = {i for i in range(len(names)) if 2 * held[i] <= total and 2 * marked[i] <= in_articles}
+    large = holding_most(counted)
+    articles = [x for x in counted if x[2] is not None and large.issuperset(x[2])]
+    if articles:
+        counted, large = articles, holding_most(articles)
+    large |= holding_most([(size, holders, None) for size, _, holders in texts if holders is not None])
+    by_name = Counter()
     for size, inside, _ in counted:
-        by_name.update(dict.fromkeys({name for i in inside if i in around for name in names[i]}, size))
-    return {i for i in around if any(2 * by_name[name] <= total for name in names[i])}
+        by_name.update(dict.fromkeys({name for i in inside if i not in large for name in names[i]}, size))
+    total = sum(x[0] for x in counted)
+    common = {name for name, size in by_name.items() if 2 * size > total}
+    return {i for i, own in enumerate(names) if i not in large and own - common}
 
 
 def text_segments(html: str) -> list[tuple[str, str, bool]]:
@@ -80,6 +91,7 @@ def text_segments(html: str) -> list[tuple[str, str, bool]]:
 
     Where a block begins or ends, a space separates its text from the next.
     Unclosed elements end with the one around them, and a paragraph at the next block.
+    A page's heading does not count as linked.
     """
     # Tag, path, whether in surroundings, whether linked, named elements around, and those around the article or main element.
     opened: list[tuple] = [("", "", False, False, (), None)]
@@ -110,7 +122,8 @@ def text_segments(html: str) -> list[tuple[str, str, bool]]:
             elif own:
                 inside = (*inside, len(names))
                 names.append(own)
-            opened.append((tag, f"{path}>{step}" if tag in CONTAINERS else path, around or tag in SURROUNDINGS, linked or tag == "a", inside, holders))
+            opened.append((tag, f"{path}>{step}" if tag in CONTAINERS else path, around or tag in SURROUNDINGS,
+                           linked or tag == "a" and all(x[0] != "h1" for x in opened), inside, holders))
     if not opened[-1][2]:
         found_texts.append((opened[-1][1], unescape(html[at:]), *opened[-1][3:]))
     surrounding = _surrounding(names, [(len("".join(text.split())), inside, holders) for _, text, linked, inside, holders in found_texts
@@ -118,11 +131,11 @@ def text_segments(html: str) -> list[tuple[str, str, bool]]:
     return [(path, text, linked) for path, text, linked, inside, _ in found_texts if surrounding.isdisjoint(inside)]
 
 
-def container_scores(html: str) -> dict[str, float]:
-    """Share of a page's unlinked text in each container path, more for those named as articles."""
-    held: dict[str, int] = defaultdict(int)
-    for path, text, linked in text_segments(html):
-        held[path] += 0 if linked else len("".join(text.split()))
+def container_scores(held: dict[str, int]) -> dict[str, float]:
+    """Share of a page's unlinked text in each container path, more for those named as articles.
+
+    ``held`` has the size of each path's own text.
+    """
     total, scores = sum(held.values()), defaultdict(float)
     for path, size in held.items():
         steps = path.split(">")
@@ -139,32 +152,48 @@ def best_path(scores: dict[str, float]) -> str:
     return max((path for path, score in scores.items() if score >= least), key=lambda path: (path.count(">"), scores[path], path), default="")
 
 
-def text_within(html: str, path: str | None) -> str:
-    """The text of the containers with ``path``; of the page's own best path if it has none."""
+def text_within(html: str, template: Iterable[str] = ()) -> str:
+    """The page's main text; ``template`` are the paths whose own text its host repeats."""
     segments = text_segments(html)
-    inside = [text for own, text, _ in segments if own == path or own.startswith(f"{path}>")] if path is not None else []
-    if not inside:
-        path = best_path(container_scores(html))
-        inside = [text for own, text, _ in segments if own == path or own.startswith(f"{path}>")]
-    return " ".join("".join(inside).split())
-
-
-def host_paths(pages: DataFrame) -> DataFrame:
-    """The winning container ``path`` of each ``host``, from columns host and html."""
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    plain, links = Counter(), Counter()
+    for path, text, linked in segments:
+        (links if linked else plain)[path] += len("".join(text.split()))
+    template = set(template)
+    own = {path: size for path, size in plain.items() if size and path not in template}
+    marked = {path for path in plain.keys() | links.keys() if any(step.split(".")[0] in ("article", "main") for step in path.split(">"))}
+    if own and sum(size for path, size in own.items() if path in marked) >= NEAR_BEST * sum(own.values()):
+        kept = marked
+    else:
+        main = best_path(container_scores(own))
+        kept = {path for path, size in own.items() if size >= links[path]}
+        kept |= {path for path in plain.keys() | links.keys() if own and (path == main or path.startswith(f"{main}>"))}
+    return " ".join("".join(text if path in kept else " " for path, text, _ in segments).split())
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """The container paths, ``template``, whose own text each ``host`` repeats, from columns host and html."""
+    def digest(text: str) -> int:
+        return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+    def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            total: dict[tuple[str, str], float] = defaultdict(float)
+            seen: dict[tuple[str, str], tuple[int, int, int, int]] = {}
             for host, html in zip(batch["host"], batch["html"]):
-                for path, value in container_scores(html or "").items():
-                    total[host, path] += value
-            yield pd.DataFrame([(*key, value) for key, value in total.items()], columns=["host", "path", "score"])
-
-    votes = stored(pages.select("host", "html").mapInPandas(score, "host string, path string, score double")
-                   .groupBy("host", "path").agg(F.sum("score").alias("score")), "votes")
-    best = votes.groupBy("host").agg((F.max("score") * NEAR_BEST).alias("least"))
-    depth = F.size(F.split("path", ">"))
-    return (votes.join(best, "host").filter("score >= least")
-            .groupBy("host").agg(F.max(F.struct(depth.alias("depth"), "score", "path")).alias("won")).select("host", "won.path"))
+                own: dict[str, list[str]] = defaultdict(list)
+                for path, text, linked in text_segments(html or ""):
+                    if not linked:
+                        own[path] += text.split()
+                joined = {path: "".join(words) for path, words in own.items() if words}
+                longest = digest(max(joined.values(), key=len, default=""))
+                for path, text in joined.items():
+                    value = digest(text)
+                    a, b, c, d = seen.get((host, path), (value, value, longest, longest))
+                    seen[host, path] = min(a, value), max(b, value), min(c, longest), max(d, longest)
+            yield pd.DataFrame([(*key, *values) for key, values in seen.items()], columns=["host", "path", "low", "high", "page_low", "page_high"])
+
+    spans = pages.select("host", "html").mapInPandas(texts, "host string, path string, low long, high long, page_low long, page_high long")
+    spans = spans.groupBy("host", "path").agg(*(f(c).alias(c) for f, c in ((F.min, "low"), (F.max, "high"), (F.min, "page_low"), (F.max, "page_high"))))
+    return spans.filter("low = high and page_low < page_high").groupBy("host").agg(F.collect_list("path").alias("template"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -175,13 +204,13 @@ def main_text(pages: DataFrame) -> DataFrame:
     give an empty text. Pages without a host share one template.
     """
     own = pages.select("page_id", "url", "html", url_host("url").alias("host"))
-    paths = stored(host_paths(own), "paths").withColumnRenamed("host", "voted")
+    templates = stored(host_templates(own), "templates").withColumnRenamed("host", "owner")
 
     @F.pandas_udf("string")
-    def extract(html: pd.Series, path: pd.Series) -> pd.Series:
-        return pd.Series([text_within(page or "", where) for page, where in zip(html, path)], dtype=object)
+    def extract(html: pd.Series, template: pd.Series) -> pd.Series:
+        return pd.Series([text_within(page or "", () if paths is None else paths) for page, paths in zip(html, template)], dtype=object)
 
-    return (own.join(paths, F.col("host") == F.col("voted"), "left").select("page_id", "url", extract("html", "path").alias("text"))
+    return (own.join(templates, F.col("host") == F.col("owner"), "left").select("page_id", "url", extract("html", "template").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
 
 

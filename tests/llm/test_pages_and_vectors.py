@@ -39,12 +39,30 @@ def test_wrappers_named_like_surroundings_keep_their_article():
     for wrapper in ('div class="layout with-sidebar"', 'div class="no-sidebar"', 'div class="elementor-widget"', 'form id="page"', 'div class="comments-open"'):
         for inner in (article, article.replace("article", "div")):
             assert read(f"<body><{wrapper}>{inner}{sidebar}</{wrapper.split()[0]}></body>") == "Head A long enough text"
+    assert read(f"<body><div class='ad'>{'Buy this now. ' * 9}</div>{article}</body>") == "Head A long enough text"
     pieces = "".join(f'<div class="widget w{i}"><p>Part {i}</p></div>' for i in range(4))
-    assert read(f"<body>{pieces}</body>") == "Part 0 Part 1 Part 2 Part 3"
+    assert read(f"<body>{pieces}</body>") == read(f"<article>{pieces}</article>") == "Part 0 Part 1 Part 2 Part 3"
+    assert read("<main><div class='with-sidebar'><p>Whole text</p></div></main><div class='ad'>Buy this now, today</div>") == "Whole text"
     comments = '<div class="comments"><article class="comment"><p>' + "I think so too. " * 20 + "</p></article></div>"
     assert read(f"<body>{article}{comments}</body>") == read(f"<body><div>{article}</div>{comments}</body>") == "Head A long enough text"
 
 
+def test_main_text_keeps_every_part_of_an_article(spark):
+    # Made-up pages: a lead outside the main container, an article in two parts, and a heading that is a link.
+    long, half = "long text {0} " * 20, "other half {0} " * 15
+    forms = {"a.org": "<article><h1>Head {0}</h1><p>lead {0}</p><div class='content'>" + long + "</div></article>",
+             "b.org": "<div><div class='content'>" + long + "</div><div>" + half + "</div></div>",
+             "c.org": "<div><h1><a href='/'>Head {0}</a></h1><div class='post'>" + long + "</div></div>"}
+    around = "<body><div class='top'>Call us any time</div><div class='links'><a href='/'>All</a> <a href='/b'>posts</a></div>{0}</body>"
+    rows = [(10 * n + i, f"http://{host}/{i}", around.format(form.format(i))) for n, (host, form) in enumerate(forms.items()) for i in range(4)]
+    got = {r["page_id"]: r["text"] for r in main_text(pages(spark, rows)).collect()}
+    words = lambda text, i: " ".join(text.format(i).split())
+    for i in range(4):
+        assert got[i] == words("Head {0} lead {0} " + long, i)
+        assert got[10 + i] == words(long + half, i)
+        assert got[20 + i] == words("Head {0} " + long, i)
+
+
 def test_urls_by_rules_and_words(spark):
     assert split_name("freecasinobonus", {"free": 5, "casino": 2, "bonus": 3, "on": 50}, 100) == ["free", "casino", "bonus"]
     text = "<p>free news casino garden</p>" * 5
