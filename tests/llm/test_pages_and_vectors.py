@@ -63,6 +63,16 @@ def test_main_text_keeps_every_part_of_an_article(spark):
         assert got[20 + i] == words("Head {0} " + long, i)
 
 
+def test_main_text_of_pages_unlike_their_host(spark):
+    # Made-up pages: most hold their article in one container, some in another, beside an empty one or a blurb.
+    usual, other = "<div class='content'>{0}</div>", "<div class='content'>{0}</div><div class='film'>{1}</div>"
+    article = lambda i: " ".join(f"word{i} of the text" for _ in range(20))
+    rows = [(i, "http://a.org/x", usual.format(article(i))) for i in range(8)]
+    rows += [(8, "http://a.org/y", other.format("", article(8))), (9, "http://a.org/z", other.format("A blurb", article(9)))]
+    got = {r["page_id"]: r["text"] for r in main_text(pages(spark, rows)).collect()}
+    assert all(got[i] == article(i) for i in range(9)) and article(9) in got[9]
+
+
 def test_urls_by_rules_and_words(spark):
     assert split_name("freecasinobonus", {"free": 5, "casino": 2, "bonus": 3, "on": 50}, 100) == ["free", "casino", "bonus"]
     text = "<p>free news casino garden</p>" * 5
