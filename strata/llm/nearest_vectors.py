@@ -54,16 +54,24 @@ def fit_lists(sample: np.ndarray, rows: int, k: int, seed: int = 0) -> tuple[np.
     return centres, int(np.quantile(needed, RECALL, method="higher")) + 1 if len(needed) else 1
 
 
-def _assign(models: dict[int, tuple[np.ndarray, int]], probe: bool):
-    """Adds ``parts``: a vector's own list, or those that a query probes."""
+def _assign(models: dict[int, tuple[np.ndarray, int]], held: dict[int, int] | None = None, least: int = 0):
+    """Adds ``parts``: a vector's own list or, given the rows ``held`` by each, those that a query probes.
+
+    A query probes further lists until they hold ``least`` vectors.
+    """
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
             for vector in batch.column("vector"):
                 vector = np.array(vector.as_py())
                 centres, probes = models.get(len(vector), (None, 1))
-                near = [0] if centres is None else np.argsort(((centres - vector) ** 2).sum(axis=1), kind="stable")[:probes if probe else 1]
-                parts.append([len(vector) * MOST_LISTS + int(x) for x in near])
+                near = [0] if centres is None else np.argsort(((centres - vector) ** 2).sum(axis=1), kind="stable")
+                near = [len(vector) * MOST_LISTS + int(x) for x in near]
+                if held is None:
+                    parts.append(near[:1])
+                else:
+                    enough = int(np.searchsorted(np.cumsum([held.get(x, 0) for x in near]), least)) + 1
+                    parts.append(near[:max(probes, enough)])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(parts, pa.list_(pa.int64()))], [*batch.schema.names, "parts"])
     return assign
 
@@ -119,10 +127,13 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 10) -> Dat
     chosen = usable.filter(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < share * (1 << 20)).orderBy("vec_id").collect()
     models = {n: fit_lists(np.array([row["vector"] for row in chosen if len(row["vector"]) == n]), count, k)
               for n, count in sizes.items() if any(len(row["vector"]) == n for row in chosen)}
-    placed = lambda df, probe: (df.mapInArrow(_assign(models, probe), "vec_id long, vector array<double>, parts array<long>")
-                                .select("vec_id", "vector", F.explode("parts").alias("part")))
-    queries = placed(usable.filter(is_query), True).withColumnRenamed("vec_id", "query_id")
-    return search_tiles(queries, placed(usable, False), k, _scan(k)).withColumnRenamed("sort_by", "score")
+    placed = lambda df, *probing: (df.mapInArrow(_assign(models, *probing), "vec_id long, vector array<double>, parts array<long>")
+                                   .select("vec_id", "vector", F.explode("parts").alias("part")))
+    candidates = placed(usable)
+    # At most MOST_LISTS counts for each length of vectors.
+    held = {row["part"]: row["count"] for row in candidates.groupBy("part").count().collect()}
+    queries = placed(usable.filter(is_query), held, k + 1).withColumnRenamed("vec_id", "query_id")
+    return search_tiles(queries, candidates, k, _scan(k)).withColumnRenamed("sort_by", "score")
 
 
 def nearest_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,6 +137,14 @@ def test_top_products_and_nearest_match_brute_force(spark, vectors):
     assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == 300][:5] == [7, 8, 9, 10, 11]
 
 
+def test_isolated_vectors_find_k_neighbours(spark):
+    x = np.random.default_rng(1).normal(size=(4200, 2))
+    x[0] = 1e6
+    rows = [(i, [float(c) for c in v]) for i, v in enumerate(x)]
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [int(i) for i in np.argsort(((x - x[0]) ** 2).sum(axis=1))[1:11]]
+
+
 def test_empty_tables(spark):
     no_pages, none = spark.createDataFrame([], PAGES), spark.createDataFrame([], "vec_id long, embedding array<double>")
     assert main_text(no_pages).count() == judge_urls(no_pages).count() == 0
