@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.mixing import word_count
 from strata.llm.tables import stored
+from strata.llm.token_counts import model_file, token_counts
 from strata.operators.numbering import number_by_buckets
 from strata.sources.tables import read_table
 
@@ -32,7 +32,7 @@ def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> li
         return []
     total = np.concatenate([[0], np.cumsum(counts, dtype=np.float64)])
     size = len(lengths)
-    # cost[i, j]: padded words of one bucket over the cells i..j.
+    # cost[i, j]: padded tokens of one bucket over the cells i..j.
     cost = lengths[None, :] * (total[None, 1:] - total[:-1, None])
     cost[np.tril_indices(size, -1)] = np.inf
     best, chosen = cost[0].copy(), []
@@ -82,8 +82,8 @@ def pack_by_length(documents: DataFrame, budget: int = 65_536, buckets: int = 16
 
 
 def pack_documents(documents: DataFrame) -> DataFrame:
-    """``pack_by_length`` with the words of each text as its length."""
-    return pack_by_length(documents.select("doc_id", word_count("text").alias("length")))
+    """``pack_by_length`` with the tokens of each text as its length."""
+    return pack_by_length(token_counts(documents, model_file()).select("doc_id", F.col("n_tokens").alias("length")))
 
 
 def pack_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,5 +96,10 @@ def token_counts(documents: DataFrame, model_path: str, limit: int = 4096) -> Da
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def model_file() -> str:
+    """The SentencePiece model in the folder ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def token_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return token_counts(read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return token_counts(read_table(spark, data_dir, "documents"), model_file())

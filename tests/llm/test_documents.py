@@ -12,7 +12,7 @@ from strata.llm.mixing import mix_sources, mixed_documents
 from strata.llm.near_duplicates import near_duplicates, without_near_duplicates
 from strata.llm.packing import best_boundaries, pack_by_length, pack_documents
 from strata.llm.shingles import shingle_set
-from strata.llm.token_counts import safe_parts, token_counts
+from strata.llm.token_counts import model_file, safe_parts, token_counts
 from strata.llm.toxicity import fit_toxicity, is_held_out, toxicity_scores, without_toxic
 
 SCHEMA = "doc_id long, text string, source string, label string, size int, score int, key string"
@@ -95,6 +95,14 @@ def test_batches_fit_the_budget(spark):
     assert part_filled["padded"].is_unique
 
 
+def test_texts_without_spaces_fill_batches_by_their_tokens(spark):
+    rows = [(i, "長い文章には空白がない。" * 500, "s") for i in range(40)] + [(40, "two words", "s"), (41, None, "s")]
+    tokens = {r["doc_id"]: r["n_tokens"] for r in token_counts(table(spark, rows), model_file()).collect()}
+    got = pack_documents(table(spark, rows)).toPandas()
+    assert dict(zip(got["doc_id"], got["length"])) == tokens and tokens[0] > 2000
+    assert got.groupby("batch_id")["padded_length"].sum().max() <= 65_536
+
+
 def test_token_counts_equal_whole_encoding(spark):
     from sentencepiece import SentencePieceProcessor
 
