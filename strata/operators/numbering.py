@@ -155,3 +155,23 @@ def running_sums(df: DataFrame, order_col: str, cols: Sequence[str], descending:
     joined = within.join(F.broadcast(offsets), "_rs_b")
     return joined.select(*df.columns, *[(F.col(f"_rs_in_{c}") + F.col(f"_rs_off_{c}")).alias(f"cum_{c}")
                                         for c in cols])
+
+
+def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], next_col: str,
+              lead_numeric: Column, buckets: int = 256) -> DataFrame:
+    """Adds the first ``order`` column of the following row of the same ``keys``; null on the last.
+
+    Neither ``keys`` nor the first ``order`` column may be null.
+
+    Rows are cut into ordered ranges by approximate quantiles of
+    ``lead_numeric``, a number that never decreases along the order, and each
+    range of a key has a window of its own. Only the first row of each range is
+    passed on to the range before it, so one key may hold most of the rows.
+    """
+    tagged = df.withColumn("_wn_range", range_bucket(lead_numeric, range_boundaries(df, lead_numeric, buckets)))
+    firsts = tagged.groupBy(*keys, "_wn_range").agg(F.min(F.struct(*order)).getField(order[0]).alias("_wn_first"))
+    # At most one row per key and range.
+    firsts = firsts.withColumn("_wn_first", F.lead("_wn_first").over(Window.partitionBy(*keys).orderBy("_wn_range")))
+    within = tagged.withColumn("_wn_next", F.lead(order[0]).over(Window.partitionBy(*keys, "_wn_range").orderBy(*order)))
+    joined = within.join(firsts, [*keys, "_wn_range"], "left")
+    return joined.select(*df.columns, F.coalesce("_wn_next", "_wn_first").alias(next_col))

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import leading_number, round_half_up
+from strata.operators.numbering import with_next
 from strata.operators.ranking import dense_rank_by
 from strata.sources.tables import read_tables
 
@@ -400,6 +401,23 @@ def director_profile(t: MovieTables, k: int = 9) -> DataFrame:
                     F.col("max_rating").cast("decimal(3,1)"), "total_duration"))
 
 
+def director_release_gaps(t: MovieTables) -> DataFrame:
+    """Each dated film of each director with their next release date and the days until it."""
+    dated = t.films.groupBy(F.col("id").alias("movie_id")).agg(F.min("date_published").alias("date_published")).filter("date_published is not null")
+    credits = (t.film_credits.filter((F.col("category") == "director") & F.col("name_id").isNotNull())
+               .select(F.col("name_id").alias("director_id"), "movie_id").distinct())
+    names = t.people.groupBy(F.col("id").alias("director_id")).agg(F.min("name").alias("director_name"))
+    films = with_next(credits.join(dated, "movie_id"), ["director_id"], ["date_published", "movie_id"], "next_release", F.unix_date("date_published"))
+    return films.join(names, "director_id", "left").select(
+        "director_id", "movie_id", "director_name", "date_published", "next_release",
+        F.datediff("next_release", "date_published").alias("days_to_next"))
+
+
+def genre_list(t: MovieTables) -> DataFrame:
+    """The distinct genres, as stored."""
+    return t.film_genres.select("genre").distinct()
+
+
 QUESTIONS = {
     "movie_table_counts": movie_table_counts,
     "movie_null_counts": movie_null_counts,
@@ -486,6 +504,8 @@ top_grossing_per_year_job = _job(top_grossing_per_year)
 multilingual_hit_producers_job = _job(multilingual_hit_producers)
 top_drama_actresses_job = _job(top_drama_actresses)
 director_profile_job = _job(director_profile)
+director_release_gaps_job = _job(director_release_gaps)
+genre_list_job = _job(genre_list)
 
 
 def movie_question_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -247,3 +247,15 @@ SELECT per.director_id, p.name AS director_name, per.number_of_movies,
   total_votes, min_rating, max_rating, total_duration
 FROM per LEFT JOIN people p ON p.id = per.director_id
 """
+
+GENRE_LIST_SQL = "SELECT DISTINCT genre FROM film_genres"
+
+DIRECTOR_RELEASE_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT name_id AS director_id, movie_id FROM film_credits WHERE category = 'director' AND name_id IS NOT NULL),
+f AS (SELECT id AS movie_id, min(date_published) AS date_published FROM films GROUP BY id HAVING min(date_published) IS NOT NULL),
+p AS (SELECT id AS director_id, min(name) AS director_name FROM people GROUP BY id)
+SELECT director_id, movie_id, director_name, date_published,
+  lead(date_published) OVER w AS next_release, date_diff('day', date_published, lead(date_published) OVER w) AS days_to_next
+FROM d JOIN f USING (movie_id) LEFT JOIN p USING (director_id)
+WINDOW w AS (PARTITION BY director_id ORDER BY date_published, movie_id)
+"""

@@ -231,8 +231,7 @@ def keyed_lines(src: RetailSource, dims: Dimensions, with_reason: bool = False)
     lines = _priced_lines(src, with_reason=with_reason)
     how = "left" if with_reason else "inner"
     cust = dims.customer.select("customerid", "customerkey", "customerzip")
-    # The store dimension is one row per outlet: a fixed, small table.
-    store = F.broadcast(dims.store.select("storeid", "storekey", "storezip"))
+    store = dims.store.select("storeid", "storekey", "storezip")
     prod = dims.product.select("productid", "producttype", "productkey", "categoryid", "categoryname")
     out = (lines.join(cust, "customerid", how)
            .join(store, "storeid", how)
@@ -276,7 +275,19 @@ def daily_store_snapshot(src: RetailSource, dims: Dimensions | None = None) -> D
 
 
 def store_days(facts: DataFrame, category: str = "Footwear", high_value: float = 100) -> DataFrame:
-    """Per store and day of ``facts`` (keyed lines): units, revenue, transactions and three conditional measures.
+    """Per store and day of ``facts`` (keyed lines): units, revenue, transactions, mean and three conditional measures."""
+    return with_mean_revenue(store_day_sums(facts, category, high_value))
+
+
+def with_mean_revenue(sums: DataFrame) -> DataFrame:
+    """Store-day sums with the mean revenue of a fact row in place of the number of rows."""
+    mean = F.col("totalrevenuegenerated").cast("double") / F.col("revenuerows")
+    return sums.select("calendarkey", "storekey", "totalunitsold", "totalrevenuegenerated", "totalnumberoftransaction",
+                       mean.alias("averagerevenuegenerated"), "totalcategoryrevenue", "numberofhvtransaction", "totallocalrevenue")
+
+
+def store_day_sums(facts: DataFrame, category: str = "Footwear", high_value: float = 100) -> DataFrame:
+    """The sums behind ``store_days``, which add up over sets of whole transactions.
 
     Lines are first reduced to one row per transaction (map-side partial
     aggregation, then a shuffle on a high-cardinality key); store-days are then
@@ -297,7 +308,7 @@ def store_days(facts: DataFrame, category: str = "Footwear", high_value: float =
         F.sum("u").cast("long").alias("totalunitsold"),
         F.sum("r").cast(MONEY).alias("totalrevenuegenerated"),
         F.count(F.lit(1)).cast("long").alias("totalnumberoftransaction"),
-        (F.sum("r").cast("double") / F.sum("n")).alias("averagerevenuegenerated"),
+        F.sum("n").alias("revenuerows"),
         F.coalesce(F.sum("c").cast(MONEY), zero).alias("totalcategoryrevenue"),
         F.sum("hv").cast("long").alias("numberofhvtransaction"),
         F.coalesce(F.sum("l").cast(MONEY), zero).alias("totallocalrevenue"),

@@ -25,7 +25,7 @@ rejected source lines with their reason, then the version is published.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,12 +130,27 @@ def load_products(wh: Warehouse, src: RetailSource, t2: dt.datetime) -> DataFram
     return staged
 
 
-def _t2_facts(wh: Warehouse, src: RetailSource, t2: dt.datetime) -> DataFrame:
-    """Fact rows over the rows visible at ``t2``, keyed in the warehouse dimensions."""
+def without_held_transactions(src: RetailSource, held: DataFrame) -> RetailSource:
+    """``src`` without the transactions of ``held`` (tid, kind) and without their lines.
+
+    What is left is written first: its size then tells Spark how to join the
+    lines, which don't move when few transactions are new.
+    """
+    path = new_work_dir(src.transactions.sparkSession, "new-transactions")
+    src.transactions.join(held, ["tid", "kind"], "left_anti").write.parquet(path)
+    new = src.transactions.sparkSession.read.parquet(path)
+    return replace(src, transactions=new, transaction_lines=src.transaction_lines.join(new, ["tid", "kind"], "left_semi"))
+
+
+def _unheld_facts(wh: Warehouse, src: RetailSource, t2: dt.datetime, batch: str, after: dt.date | None = None) -> DataFrame:
+    """Fact rows, keyed in the warehouse dimensions, of the transactions visible at ``t2``
+    that the warehouse lacks, or of those dated later than ``after``."""
     seen = src.visible_at(t2)
     wh.products.publish(wh.product_path)
-    return (keyed_lines(seen, wh.dimensions(seen))
-            .select(*FACT_COLUMNS, "fulldate", kind_of_revenuetype(F.col("revenuetype")).alias("kind")))
+    dims = wh.dimensions(seen)
+    if after is not None:
+        seen = replace(seen, transactions=seen.transactions.filter(F.col("tdate") > F.lit(after)))
+    return keyed_lines(without_held_transactions(seen, _held_transactions(wh, batch)), dims).select(*FACT_COLUMNS)
 
 
 def _held_transactions(wh: Warehouse, batch: str) -> DataFrame:
@@ -153,12 +168,9 @@ def refresh_new_facts(wh: Warehouse, src: RetailSource, t2: dt.datetime) -> Data
     """
     batch = f"new-{_stamp(t2)}"
     refresh_products(wh, src, t2)
-    facts = _t2_facts(wh, src, t2)
     latest = (wh.staged_facts().filter(F.col(BATCH) != batch)
               .agg(F.max("extractiontimestamp")).first()[0])
-    if latest is not None:
-        facts = facts.filter(F.col("fulldate") > F.lit(latest.date()))
-    new = facts.join(_held_transactions(wh, batch), ["tid", "kind"], "left_anti")
+    new = _unheld_facts(wh, src, t2, batch, after=latest.date() if latest else None)
     staged = wh.facts.append(new.select(*FACT_COLUMNS, _ts(t2).alias("extractiontimestamp")), batch)
     return staged.select(*STAGED_FACT_COLUMNS)
 
@@ -166,8 +178,7 @@ def refresh_new_facts(wh: Warehouse, src: RetailSource, t2: dt.datetime) -> Data
 def refresh_late_facts(wh: Warehouse, src: RetailSource, t2: dt.datetime) -> DataFrame:
     """Stage the facts of every transaction, of any date, the warehouse does not hold."""
     batch = f"late-{_stamp(t2)}"
-    facts = _t2_facts(wh, src, t2)
-    late = facts.join(_held_transactions(wh, batch), ["tid", "kind"], "left_anti")
+    late = _unheld_facts(wh, src, t2, batch)
     staged = wh.facts.append(late.select(*FACT_COLUMNS, _ts(t2).alias("extractiontimestamp")), batch)
     return staged.select(*STAGED_FACT_COLUMNS)
 
@@ -266,7 +277,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
                     F.col("_reject").alias("reason")))
 
 
-def _key_checks(tables: dict[str, DataFrame]) -> DataFrame:
+def key_checks(tables: dict[str, DataFrame]) -> DataFrame:
     """Null or repeated primary keys and unresolved foreign keys of the written tables."""
     pks = {"customer_dimension": ["customerkey"], "store_dimension": ["storekey"],
            "product_dimension": ["productkey"], "calendar_dimension": ["calendarkey"],
@@ -337,7 +348,7 @@ def build_retail_warehouse(spark: SparkSession, src: RetailSource, root: str) ->
     tables["revenue_by_category"] = store.write(version, "revenue_by_category", category_totals(facts, dims))
     tables["daily_store_snapshot"] = store.write(version, "daily_store_snapshot", store_days(facts))
     store.write(version, "rejected_lines", rejected_lines(lines))
-    checks = store.write(version, "key_checks", _key_checks(tables))
+    checks = store.write(version, "key_checks", key_checks(tables))
     bad = checks.filter(F.col("violations") > 0).collect()
     if bad:
         raise KeyCheckFailed(f"version {version} not published: {bad}")

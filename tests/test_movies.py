@@ -17,6 +17,13 @@ def test_matches_sql(spark, request, which, name):
     assert_same(movies.QUESTIONS[name](t), data_dir, sql)
 
 
+@pytest.mark.parametrize("question", [movies.director_release_gaps, movies.genre_list])
+@pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])
+def test_listing_matches_sql(spark, request, which, question):
+    data_dir = request.getfixturevalue(which)
+    assert_same(question(movies.MovieTables.load(spark, data_dir)), data_dir, getattr(movies_sql, question.__name__.upper() + "_SQL"))
+
+
 def test_director_gap_counts_each_film_once(spark):
     # Made-up films: one director with three dated films 10 and 20 days apart.
     films = spark.createDataFrame(

@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
-from strata.operators.numbering import running_sums
+from pyspark.sql import functions as F
+
+from strata.operators.numbering import running_sums, with_next
 
 
 @pytest.mark.parametrize("descending,inclusive", [(False, True), (False, False), (True, True)])
@@ -19,3 +21,12 @@ def test_matches_cumsum(spark, descending, inclusive):
         run = run - vals[order]
     for i, idx in enumerate(order):
         assert got[float(keys[idx])] == run[i]
+
+
+def test_next_value_with_one_dominant_key(spark):
+    rng = np.random.default_rng(4)
+    rows = [("big" if i % 10 else f"k{i % 70}", int(rng.integers(0, 900)), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, at int, id int")
+    got = {r["id"]: r["after"] for r in with_next(df, ["k"], ["at", "id"], "after", F.col("at"), buckets=16).collect()}
+    rows.sort()
+    assert got == {row[2]: after[1] if after[0] == row[0] else None for row, after in zip(rows, rows[1:] + [("", 0, 0)])}
