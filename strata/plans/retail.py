@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import strip_blank, yyyymmdd
 from strata.operators.dedupe import keep_first
+from strata.operators.joins import broadcast_if_small
 from strata.operators.numbering import assign_keys
 from strata.sources.staging import add_members
 from strata.sources.tables import read_tables
@@ -231,7 +232,7 @@ def keyed_lines(src: RetailSource, dims: Dimensions, with_reason: bool = False)
     lines = _priced_lines(src, with_reason=with_reason)
     how = "left" if with_reason else "inner"
     cust = dims.customer.select("customerid", "customerkey", "customerzip")
-    store = dims.store.select("storeid", "storekey", "storezip")
+    store = broadcast_if_small(dims.store.select("storeid", "storekey", "storezip"))
     prod = dims.product.select("productid", "producttype", "productkey", "categoryid", "categoryname")
     out = (lines.join(cust, "customerid", how)
            .join(store, "storeid", how)
