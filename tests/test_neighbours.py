@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from strata.operators.neighbours import k_nearest
+from strata.operators import neighbours
+from strata.operators.neighbours import k_nearest, k_nearest_in_tiles
 from strata.plans import embeddings
 from tests.oracle import assert_same
 
@@ -33,6 +34,36 @@ def test_matches_brute_force_with_ties_and_clusters(spark, exclude_same):
         assert [got[i][j] for j in range(1, 6)] == want[i], i
 
 
+def _grid_points():
+    """Made-up points on a coarse grid, so that many distances tie exactly."""
+    return np.random.default_rng(9).integers(0, 4, (300, 5)).astype(float)
+
+
+def test_manhattan_matches_brute_force(spark):
+    pts = _grid_points()
+    refs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(pts)], "rid long, rvec array<double>")
+    got = {}
+    for r in k_nearest(refs.toDF("qid", "qvec"), refs, 7, exclude_same_id=True, max_pivots=12, p=1).orderBy("rank").collect():
+        got.setdefault(r["qid"], []).append((r["rid"], r["distance"]))
+    for i, v in enumerate(pts):
+        d = np.abs(pts - v).sum(axis=1)
+        assert got[i] == [(j, d[j]) for j in np.lexsort((np.arange(300), d)) if j != i][:7]
+
+
+@pytest.mark.parametrize("p", [1, 2])
+def test_tiles_match_brute_force(spark, monkeypatch, p):
+    monkeypatch.setattr(neighbours, "TILE", 100)
+    pts, grp = _grid_points(), np.arange(300) % 3
+    rows = [(i, int(g), v.tolist()) for i, (g, v) in enumerate(zip(grp, pts))]
+    q, r = (spark.createDataFrame(rows, f"{s}id long, {s}grp long, {s}vec array<double>") for s in "qr")
+    got = {}
+    for row in k_nearest_in_tiles(q, r, 6, p).orderBy("rank").collect():
+        got.setdefault(row["qid"], []).append(row["rid"])
+    for i, v in enumerate(pts):
+        d = (np.abs(pts - v) ** p).sum(axis=1)
+        assert got[i] == [j for j in np.lexsort((np.arange(300), d)) if grp[j] != grp[i]][:6]
+
+
 @pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])
 def test_knn_classify_matches_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
