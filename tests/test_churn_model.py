@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators.logit import fit_logit
 from strata.plans import churn, churn_model
 
 
@@ -150,6 +151,35 @@ def test_penalised_logit_is_the_minimum(made_up):
     assert np.allclose(x.T @ error + w, 0, atol=0.05) and abs(error.sum()) < 0.05
 
 
+def test_newton_fit_matches_numpy(made_up):
+    fit = fit_logit(made_up, [0, 2, 3])
+    rows = made_up.collect()
+    x, y = np.c_[np.array([r["features"] for r in rows])[:, [0, 2, 3]], np.ones(400)], np.array([r["churn"] for r in rows])
+    fitted = 1 / (1 + np.exp(-x @ fit.coef))
+    assert np.allclose(x.T @ (fitted - y), 0, atol=1e-6)
+    assert np.allclose(fit.std_err, np.sqrt(np.diag(np.linalg.inv((x * (fitted * (1 - fitted))[:, None]).T @ x))), rtol=1e-6)
+    near, refit = fit.without(2), fit_logit(made_up, [0, 3])
+    assert near.columns == (0, 3) and np.allclose(near.coef, refit.coef, atol=0.1)
+
+
+def test_no_finite_fit(made_up):
+    separated = made_up.withColumn("churn", (F.element_at("features", 1) > 0).cast("int"))
+    assert fit_logit(separated, [0, 1]) is None and fit_logit(made_up.limit(0), [0]) is None
+    assert fit_logit(made_up.withColumn("churn", F.lit(0)), [0]) is None
+    assert fit_logit(separated, [0, 1], penalty=1.0).coef[0] > 1
+
+
+def test_report_proves_its_fit(spark, made_up):
+    from strata.session import new_work_dir
+    rows = churn_model.churn_model_report(made_up, new_work_dir(spark, "test-report")).collect()
+    assert {"const", "f0"} <= {r["term"] for r in rows} <= {"const", *(f"f{i}" for i in range(6))}
+    assert all(math.isclose(r["observed"], r["fitted"], rel_tol=1e-3) for r in rows)
+    assert all((r["vif"] is None) if r["term"] == "const" else r["vif"] <= 5 for r in rows)
+    assert next(r for r in rows if r["term"] == "f0")["p_value"] < 1e-6
+    one_class = made_up.withColumn("churn", F.lit(0))
+    assert churn_model.churn_model_report(one_class, new_work_dir(spark, "test-report")).count() == 0
+
+
 def test_component_model_finds_the_churners(spark, made_up):
     got = {r["variant"]: r["roc_auc"] for r in churn_model.churn_pca(spark, made_up).collect()}
     assert got["all"] > 0.8 and got["pca15"] > 0.8
