@@ -174,7 +174,7 @@ def test_report_proves_its_fit(spark, made_up):
     rows = churn_model.churn_model_report(made_up, new_work_dir(spark, "test-report")).collect()
     assert {"const", "f0"} <= {r["term"] for r in rows} <= {"const", *(f"f{i}" for i in range(6))}
     assert all(math.isclose(r["observed"], r["fitted"], rel_tol=1e-3) for r in rows)
-    assert all((r["vif"] is None) if r["term"] == "const" else r["vif"] <= 5 for r in rows)
+    assert all((r["vif"] is None) if r["term"] == "const" else 0.999 <= r["vif"] <= 5 for r in rows)
     assert next(r for r in rows if r["term"] == "f0")["p_value"] < 1e-6
     one_class = made_up.withColumn("churn", F.lit(0))
     assert churn_model.churn_model_report(one_class, new_work_dir(spark, "test-report")).count() == 0
