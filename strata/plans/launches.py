@@ -305,6 +305,11 @@ def nearest_landmarks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def launch_log(docs: LaunchDocuments) -> DataFrame:
     """One flat row per dated launch, the table the SQL tasks read."""
+    return launch_rows(docs).drop("doc_id")
+
+
+def launch_rows(docs: LaunchDocuments) -> DataFrame:
+    """The rows of ``launch_log`` with the ids of their launch documents."""
     launches = docs.launches.filter(F.col("date_utc").isNotNull())
     first_core = F.get(F.col("cores"), 0)
     rockets = F.broadcast(docs.rockets.select(F.col("doc_id").alias("rocket"), F.col("name").alias("_rocket")))
@@ -334,7 +339,7 @@ def launch_log(docs: LaunchDocuments) -> DataFrame:
             .join(pads, "launchpad", "left")
             .join(cores, "_core", "left")
             .join(per_launch, launches["doc_id"] == per_launch["_launch"], "left")
-            .select(F.col("flight_number").cast("long"),
+            .select("doc_id", F.col("flight_number").cast("long"),
                     F.to_date(F.substring("date_utc", 1, 10)).alias("date"),
                     booster.alias("booster_version"), "launch_site",
                     F.col("payload_mass_kg").cast("double"), "customer",
