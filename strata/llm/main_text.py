@@ -25,7 +25,7 @@ from strata.sources.tables import read_table
 
 #: Comments, elements whose content is no text, tags, and declarations.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|</?[a-z!?][^>]*>""", re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 CLASSES = re.compile(r"""\bclass\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
@@ -33,6 +33,9 @@ CONTAINERS = {"article", "body", "div", "main", "section", "td"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s",
           "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+#: Elements that end where the next of their kind begins, with what may hold another such row between.
+CLOSED_BY_NEXT = {"li": ({"li"}, {"ol", "ul", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
+                  "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 #: Elements, and words in class, id or role, of what surrounds an article.
 SURROUNDINGS = {"aside", "button", "dialog", "footer", "header", "menu", "nav"}
 SURROUNDING_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
@@ -115,6 +118,11 @@ def text_segments(html: str) -> list[tuple[str, str, bool]]:
                 depth = next((i for i in range(len(opened) - 1, 0, -1) if opened[i][0] not in INLINE), 0)
                 if opened[depth][0] == "p":
                     del opened[depth:]
+            if tag in CLOSED_BY_NEXT:
+                same, holding = CLOSED_BY_NEXT[tag]
+                depth = next((i for i in range(len(opened) - 1, 0, -1) if opened[i][0] in same or opened[i][0] in holding), 0)
+                if opened[depth][0] in same:
+                    del opened[depth:]
             _, path, around, linked, inside, holders = opened[-1]
             step, own = _element(tag, found[4])
             if tag in ("article", "main"):

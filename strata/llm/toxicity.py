@@ -115,16 +115,19 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, allowed: Column) -> di
     Learns from documents (doc_id, text) for which ``allowed`` holds: those
     that ``labels`` (doc_id, toxic) marks toxic, and others as unlabelled text,
     a bounded sample of each. The share of toxic documents is that among the
-    allowed labels. Without a toxic example every text gets the score of half
-    that of one example among all.
+    allowed labels, rather high for the unlabelled sample, which lacks the known
+    ones; this finds more toxic texts for a few false alarms. Without a toxic example, or any label, every text gets the
+    same low score and counts as clean.
     """
     marks = labels.filter(allowed & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     ids = stored(documents.select("doc_id").filter(allowed).distinct().join(marks, "doc_id", "left")
                  .select("doc_id", "toxic"), "examples")
     known, toxic, total = ids.agg(F.count("toxic"), F.coalesce(F.sum("toxic"), F.lit(0)), F.count(F.lit(1))).first()
-    prior = min(max(toxic, 0.5) / max(known, 1), 0.5)
-    if not toxic or total == toxic:
-        return {"": float(np.log(prior / max(1 - prior, 1e-9)))}
+    if not toxic:
+        return {"": -float(np.log(2 * known + 3))}
+    prior = min(toxic / known, 0.5)
+    if total == toxic:
+        return {"": float(np.log(prior / (1 - prior)))}
     is_toxic = F.coalesce(F.col("toxic"), F.lit(0)) == 1
     share = F.when(is_toxic, POSITIVES / toxic).otherwise(UNLABELLED / (total - toxic))
     chosen = ids.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)).select("doc_id", is_toxic.cast("int").alias("toxic"))

@@ -9,7 +9,7 @@ come with unwanted ones.
 
 from __future__ import annotations
 
-from math import log
+from math import inf, log
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +24,6 @@ RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "exa
 #: Words of advertising, spam, gambling, adult, drug and loan sites, from which the classifier learns.
 UNWANTED = ("ads", "adult", "bet", "bets", "betting", "casino", "escort", "gambling", "loans", "pharmacy", "pills", "poker", "porn",
             "sex", "slots", "spam", "viagra", "xxx")
-#: Longest word the splitter looks for, and longest label DNS allows; longer ones stay whole.
-LONGEST_WORD, LONGEST_LABEL = 20, 63
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -53,12 +51,17 @@ def split_name(name: str, counts: dict[str, int], total: int) -> list[str]:
 
     A piece that is no known word of ``counts`` is ten times less likely with each character.
     """
+    lengths = sorted({len(word) for word in counts})
     best: list[tuple[float, int]] = [(0.0, 0)]
+    unknown = (-inf, 0)  # the best way to end in a piece that is no known word
     for end in range(1, len(name) + 1):
-        options = []
-        for start in range(max(0, end - LONGEST_WORD), end):
+        score, start = max(unknown, (best[-1][0] - log(total), end - 1))
+        unknown = (score - log(10), start)
+        options = [unknown]
+        for start in (end - n for n in lengths if n <= end):
             known = counts.get(name[start:end])
-            options.append((best[start][0] + (log(known) if known else -log(10) * (end - start)) - log(total), start))
+            if known:
+                options.append((best[start][0] + log(known) - log(total), start))
         best.append(max(options))
     words, end = [], len(name)
     while end:
@@ -71,22 +74,23 @@ def segmented_hosts(hosts: DataFrame, texts: DataFrame, known_words: tuple[str,
     """``host`` and its ``words``, by a unigram model of ``texts`` (html) and ``known_words``."""
     labels = hosts.select("host", F.explode(F.split("host", r"[^\p{L}\p{N}]+")).alias("label")).filter("label <> ''")
     names = labels.select("label").distinct()
-    size = F.length("label")
-    pieces = (names.filter(size <= LONGEST_LABEL).select("label", F.explode(F.sequence(F.lit(1), size)).alias("start"))
-              .select("label", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), size - F.col("start") + 1))).alias("n"))
-              .select("label", F.substring("label", F.col("start"), F.col("n")).alias("word")).distinct())
     bare = F.lower(F.regexp_replace("html", r"<[^>]*>", " "))
     own = hosts.sparkSession.createDataFrame([(word,) for word in known_words], "word string")
     words = texts.select(F.explode(F.split(bare, r"[^\p{L}\p{N}]+")).alias("word")).unionByName(own).groupBy("word").count()
     words = stored(words, "words")
     total = words.agg(F.sum("count")).first()[0] or 1
+    # A label's pieces as long as some word: a few lengths for each place in it.
+    lengths = [row[0] for row in words.select(F.length("word").alias("n")).filter("n > 0").distinct().collect()]
+    left = F.length("label") - F.col("start") + 1
+    pieces = (names.select("label", F.explode(F.sequence(F.lit(1), F.length("label"))).alias("start"))
+              .select("label", "start", F.explode(F.filter(F.lit(lengths) if lengths else F.array().cast("array<int>"), lambda n: n <= left)).alias("n"))
+              .select("label", F.substring("label", F.col("start"), F.col("n")).alias("word")).distinct())
 
     @F.pandas_udf("array<string>")
     def split(names: pd.Series, known: pd.Series) -> pd.Series:
         return pd.Series([split_name(name, {x["word"]: x["count"] for x in (rows if rows is not None else ())}, total)
-                          if len(name) <= LONGEST_LABEL else [name] for name, rows in zip(names, known)])
+                          for name, rows in zip(names, known)])
 
-    # At most LONGEST_LABEL * LONGEST_WORD pieces for each label.
     known = pieces.join(words, "word").groupBy("label").agg(F.collect_list(F.struct("word", "count")).alias("known"))
     split_names = names.join(known, "label", "left").select("label", split("label", "known").alias("words"))
     return labels.join(split_names, "label").groupBy("host").agg(F.flatten(F.collect_list("words")).alias("words"))

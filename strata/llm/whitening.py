@@ -13,11 +13,11 @@ from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.tables import stored
+from strata.operators.batches import matrix, sum_over
 from strata.sources.tables import read_table
 
 #: Offset that makes the integer entries positive, and the size from which a component counts as not finite.
@@ -43,34 +43,9 @@ def whole_vectors(embeddings: DataFrame, scale: int) -> DataFrame:
     return usable.filter(F.size("c") == (lengths["size"] if lengths else 0)).select("vec_id", x.alias("x"))
 
 
-def _matrix(batch: pa.RecordBatch) -> np.ndarray:
-    return batch.column("x").flatten().to_numpy().reshape(batch.num_rows, -1)
-
-
 def summed(vectors: DataFrame, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | None:
-    """The sum of ``part`` over all vectors, a matrix of them at a time; None without vectors.
-
-    Each task sends one array, and at most 32 sums of them reach the driver.
-    """
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            if batch.num_rows:
-                own = part(_matrix(batch))
-                total = own if total is None else total + own
-        if total is not None:
-            yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId() % 32], "kind": [total.dtype.str],
-                                              "shape": [list(total.shape)], "total": [np.ascontiguousarray(total).tobytes()]})
-
-    def total(rows: list[dict]) -> np.ndarray:
-        return sum(np.frombuffer(row["total"], row["kind"]).reshape(row["shape"]) for row in rows)
-
-    def merge(key: tuple, rows: pa.Table) -> pa.Table:
-        return rows.slice(0, 1).set_column(3, "total", pa.array([total(rows.to_pylist()).tobytes()]))
-
-    layout = "part long, kind string, shape array<long>, total binary"
-    found = vectors.select("x").mapInArrow(add, layout).groupBy("part").applyInArrow(merge, layout).collect()
-    return total([row.asDict() for row in found]) if found else None
+    """The sum of ``part`` over all vectors, a matrix of them at a time; None without vectors."""
+    return sum_over(vectors.select("x"), lambda batch: part(matrix(batch, "x")))
 
 
 def _orthonormal(columns: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -191,7 +166,7 @@ def whitened_vectors(embeddings: DataFrame, k: int = 32, scale: int = 64) -> Dat
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = len(values)
         for batch in batches:
-            x = _matrix(batch)
+            x = matrix(batch, "x")
             away = x - mean
             fits = (n * (float(np.abs(away).max(initial=0)) + 1)) ** 2 * len(sums) < 2.0 ** 62
             squares = np.square(n * (away if fits else away.astype(object)) - rest).sum(axis=1).tolist()

@@ -135,6 +135,8 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean([(scores[i] >= 0.5) == (i % 6 == 0) for i in range(1500)]) > 0.97
     assert without_toxic(documents, weights).columns == documents.columns
     assert fit_toxicity(documents, labels.limit(0), ~is_held_out()).keys() == {""}
+    for marks in (labels.limit(0), labels.filter("toxic = 0")):  # nothing to learn from: nothing is toxic
+        assert without_toxic(documents, fit_toxicity(documents, marks, ~is_held_out())).count() == documents.count()
 
 
 def test_empty_tables(spark):

@@ -1,13 +1,16 @@
 """Operators on web pages and vectors, against brute force and round trips."""
 
 import io
+import math
+import random
+import time
 
 import numpy as np
 import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from strata.llm.main_text import main_text, text_segments
+from strata.llm.main_text import main_text, text_segments, text_within
 from strata.llm.nearest_vectors import nearest_vectors
 from strata.llm.top_products import top_products
 from strata.llm.url_filter import judge_urls, split_name
@@ -150,3 +153,44 @@ def test_empty_tables(spark):
     assert main_text(no_pages).count() == judge_urls(no_pages).count() == 0
     assert read_archives(archive_pages(no_pages, new_work_dir(spark, "warc-empty"))).count() == 0
     assert top_products(none, F.lit(True)).count() == nearest_vectors(none, F.lit(True)).count() == 0
+
+
+def test_split_is_the_best_of_all():
+    """Made-up words of a few letters, so that many splits compete."""
+    rng = random.Random(2)
+    counts = {"".join(rng.choice("ab") for _ in range(rng.randrange(1, 6))): rng.randrange(1, 50) for _ in range(12)} | {"c" * 30: 9}
+    total = 500
+
+    def score(parts):
+        return sum((math.log(counts[p]) if p in counts else -math.log(10) * len(p)) - math.log(total) for p in parts)
+
+    for _ in range(60):
+        name = "".join(rng.choice("abbac") for _ in range(rng.randrange(1, 11)))
+        cuts = [[i for i in range(1, len(name)) if bits >> i & 1] for bits in range(0, 2 ** len(name), 2)]
+        splits = [[name[a:b] for a, b in zip([0, *c], [*c, len(name)])] for c in cuts]
+        assert math.isclose(score(split_name(name, counts, total)), max(map(score, splits)))
+    assert split_name("a" + "c" * 30 + "x" * 5000, counts, total)[-2:] == ["c" * 30, "x" * 5000]
+
+
+def test_unwanted_words_in_run_together_hosts(spark):
+    """Made-up hosts: one with an unwanted word in a very long label, and sites that share its other words."""
+    text = "garden flower bonus jackpot winner tulip " * 30
+    bad = [f"https://{a}casino{b}.com/" for a in ("bonus", "jackpot", "winner") for b in ("bonus", "jackpot", "winner")]
+    good = [f"https://{a}{b}.com/" for a in ("garden", "flower", "tulip") for b in ("garden", "flower", "tulip")]
+    asked = {"https://jackpotbonuswinner.com/": "block", "https://tulipflowergarden.com/": "allow", f"https://{'garden' * 12}casinojackpot.com/": None}
+    rows = [(i, url, text) for i, url in enumerate([*bad, *good, *asked])]
+    got = {r["url"]: r["verdict"] for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"))
+           .join(spark.createDataFrame(rows, "page_id long, url string, html string").select("page_id", "url"), "page_id").collect()}
+    assert all(got[url] == "block" for url in bad) and all(got[url] == "allow" for url in good)
+    assert all(verdict is None or got[url] == verdict for url, verdict in asked.items())
+
+
+def test_text_after_self_closed_images_stays():
+    assert text_within("<article><p>Intro</p><svg class='i'/><p>REST</p></article>") == "Intro REST"
+
+
+def test_long_unclosed_lists_take_linear_time():
+    page = "<main><p>Article text</p></main><ul>" + "<li class='menu-item'>x" * 40_000
+    start = time.process_time()
+    text_within(page)
+    assert time.process_time() - start < 6
