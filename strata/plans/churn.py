@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import cut_right_closed, round_half_even, row_sum
+from strata.operators.dedupe import keep_first
 from strata.operators.stats import equal_width_histogram, exact_quantile_value, gaussian_kde
 from strata.sources.tables import read_table
 
 MONTHS = (6, 7, 8, 9)
 MONTHLY = ["arpu", "total_rech_num", "total_rech_amt", "total_rech_data", "max_rech_data",
            "av_rech_amt_data", "total_ic_mou", "total_og_mou", "vol_2g_mb", "vol_3g_mb"]
+RECHARGE_DATES = ["date_of_last_rech", "date_of_last_rech_data"]
 USAGE = ["total_ic_mou", "total_og_mou", "vol_2g_mb", "vol_3g_mb"]
 TENURE_EDGES = [0, 6, 12, 24, 60, float("inf")]
 TENURE_LABELS = ["0-6 Months", "6-12 Months", "1-2 Yrs", "2-5 Yrs", "5 Yrs and above"]
@@ -33,6 +35,21 @@ def distinct_subscribers(subs: DataFrame) -> DataFrame:
     return subs.distinct()
 
 
+def subscriber_months(subs: DataFrame) -> DataFrame:
+    """One row per subscriber and month, with the month's measures and real dates.
+
+    Text that is no date of the form month/day/year becomes null.
+    """
+    def value(name, month):
+        c = F.col(f"{name}_{month}")
+        return (F.try_to_timestamp(c, F.lit("M/d/yyyy")).cast("date") if name in RECHARGE_DATES else c).alias(name)
+
+    names = [*MONTHLY, *RECHARGE_DATES]
+    months = F.array(*[F.struct(F.lit(m).alias("month"), *[value(c, m) for c in names]) for m in MONTHS])
+    wide = subs.select("mobile_number", *[f"{c}_{m}" for c in names for m in MONTHS])
+    return keep_first(wide, ["mobile_number"], []).select("mobile_number", F.inline(months))
+
+
 def drop_constant_columns(subs: DataFrame) -> DataFrame:
     """Columns whose non-null values are all equal (entirely null columns stay)."""
     cols = subs.columns
@@ -284,3 +301,7 @@ def _knn_fill(rows: DataFrame, cols: list[str], k: int) -> DataFrame:
 
 def knn_impute_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return knn_impute(_subs(spark, data_dir))
+
+
+def subscriber_months_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return subscriber_months(load_subscribers(spark, data_dir))

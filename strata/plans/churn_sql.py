@@ -73,3 +73,13 @@ SELECT g.bin, mn + (g.bin - 1) * w AS lo, CASE WHEN g.bin = 20 THEN mx ELSE mn +
        count(b.bin) AS rows, count(b.bin) / (n * w) AS density
 FROM g CROSS JOIN s LEFT JOIN b ON b.bin = g.bin GROUP BY g.bin, mn, mx, w, n
 """
+
+_MONTH = """
+SELECT mobile_number, {m} AS month, arpu_{m} AS arpu, total_rech_num_{m} AS total_rech_num, total_rech_amt_{m} AS total_rech_amt,
+       total_rech_data_{m} AS total_rech_data, max_rech_data_{m} AS max_rech_data, av_rech_amt_data_{m} AS av_rech_amt_data,
+       total_ic_mou_{m} AS total_ic_mou, total_og_mou_{m} AS total_og_mou, vol_2g_mb_{m} AS vol_2g_mb, vol_3g_mb_{m} AS vol_3g_mb,
+       try_strptime(date_of_last_rech_{m}, '%m/%d/%Y')::DATE AS date_of_last_rech,
+       try_strptime(date_of_last_rech_data_{m}, '%m/%d/%Y')::DATE AS date_of_last_rech_data
+FROM (SELECT DISTINCT * FROM subscribers)
+"""
+SUBSCRIBER_MONTHS_SQL = "UNION ALL".join(_MONTH.format(m=m) for m in (6, 7, 8, 9))

@@ -207,7 +207,7 @@ def _priced_lines(src: RetailSource, with_reason: bool = False) -> DataFrame:
          .when(F.col("rentaltype") == "D", F.lit("RentalDaily"))
          .when(F.col("rentaltype") == "W", F.lit("RentalWeekly")).alias("revenuetype"),
         "tid", "productid", "customerid", "storeid", "fulldate", "kind", "rentaltype",
-        "producttype", "_has_tx", "_has_pair", price.alias("_price"),
+        "producttype", "_has_tx", "_has_pair", price.alias("_price"), quantity.alias("_quantity"),
     )
     rental_type_ok = is_sale | F.coalesce(F.col("rentaltype").isin("D", "W"), F.lit(False))
     out = out.withColumn("_type_ok", rental_type_ok)
@@ -223,6 +223,12 @@ def extract_retail_lines(src: RetailSource) -> DataFrame:
         "customerid", "storeid", "fulldate")
 
 
+def priced_quantities(src: RetailSource) -> DataFrame:
+    """The priced lines as price and quantity; lines without a quantity have no revenue and stay out."""
+    return _priced_lines(src).filter(F.col("_quantity").isNotNull()).select(
+        "productid", "revenuetype", "fulldate", F.col("_price").alias("price"), F.col("_quantity").alias("quantity"))
+
+
 def keyed_lines(src: RetailSource, dims: Dimensions, with_reason: bool = False) -> DataFrame:
     """Priced lines with surrogate keys and the attributes aggregates need.
 
