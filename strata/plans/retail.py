@@ -105,19 +105,24 @@ def store_dimension(src: RetailSource) -> DataFrame:
         "storekey", "storeid", "storezip", "regionid", "regionname")
 
 
-def product_members(src: RetailSource) -> DataFrame:
-    first = first_catalog_rows(src.catalog)
+def dimension_attributes(catalog: DataFrame, *more: str) -> DataFrame:
+    """Catalogue rows as members of the product dimension: only prices of their own type count."""
     sales = F.col("producttype") == "Sales"
     rental = F.col("producttype") == "Rental"
-    return first.select(
+    return catalog.select(
         "productid", "productname", "producttype", "vendorid", "vendorname",
         "categoryid", "categoryname",
         F.when(sales, F.col("productprice")).cast("decimal(9,2)").alias("productsalesprice"),
         F.when(rental, F.col("productpricedaily")).cast("decimal(9,2)").alias("productdailyrentalprice"),
         F.when(rental, F.col("productpriceweekly")).cast("decimal(9,2)").alias("productweeklyrentalprice"),
+        *more,
     )
 
 
+def product_members(src: RetailSource) -> DataFrame:
+    return dimension_attributes(first_catalog_rows(src.catalog))
+
+
 def product_dimension(src: RetailSource) -> DataFrame:
     return assign_keys(product_members(src), ["productid", "producttype"], "productkey").select(
         "productkey", "productid", "productname", "producttype", "vendorid", "vendorname",
