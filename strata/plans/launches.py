@@ -102,13 +102,13 @@ def _whole_text(c: Column) -> Column:
 
 # ---------------------------------------------------------------- launch table
 
-def launch_records(docs: LaunchDocuments, cutoff: str = "2020-11-13",
-                   excluded_rocket: str = "Kestrel 1") -> DataFrame:
-    """Single-core, single-payload launches up to ``cutoff``, enriched and renumbered."""
+def picked_launches(docs: LaunchDocuments, cutoff: str | None = None, excluded_rocket: str = "Kestrel 1") -> DataFrame:
+    """Single-core, single-payload launches, up to ``cutoff`` if given, with what their rocket, pad, payload and core say."""
     launches = (docs.launches
                 .filter((F.size("cores") == 1) & (F.size("payloads") == 1))
-                .withColumn("date", F.to_date(F.substring("date_utc", 1, 10)))
-                .filter(F.col("date") <= F.lit(cutoff).cast("date")))
+                .withColumn("date", F.to_date(F.substring("date_utc", 1, 10))))
+    if cutoff is not None:
+        launches = launches.filter(F.col("date") <= F.lit(cutoff).cast("date"))
     rockets = F.broadcast(docs.rockets.select(F.col("doc_id").alias("rocket"),
                                               F.col("name").alias("boosterversion")))
     pads = F.broadcast(docs.launchpads.select(F.col("doc_id").alias("launchpad"),
@@ -118,7 +118,7 @@ def launch_records(docs: LaunchDocuments, cutoff: str = "2020-11-13",
     cores = docs.cores.select(F.col("doc_id").alias("_core"), "block",
                               F.col("reuse_count").alias("reusedcount"), "serial")
     core = F.get(F.col("cores"), 0)
-    rows = (launches.withColumn("_payload", F.get(F.col("payloads"), 0))
+    return (launches.withColumn("_payload", F.get(F.col("payloads"), 0))
             .withColumn("_core", core["core"])
             .join(rockets, "rocket", "left")
             .filter(~F.col("boosterversion").eqNullSafe(excluded_rocket))
@@ -133,6 +133,12 @@ def launch_records(docs: LaunchDocuments, cutoff: str = "2020-11-13",
                     core["reused"].alias("reused"), core["legs"].alias("legs"),
                     core["landpad"].alias("landingpad"),
                     "block", "reusedcount", "serial", "longitude", "latitude"))
+
+
+def launch_records(docs: LaunchDocuments, cutoff: str = "2020-11-13",
+                   excluded_rocket: str = "Kestrel 1") -> DataFrame:
+    """Single-core, single-payload launches up to ``cutoff``, enriched and renumbered."""
+    rows = picked_launches(docs, cutoff, excluded_rocket)
     numbered = number_in_order(
         rows, ["date_utc", "flight_number", "doc_id"], "flightnumber",
         lead_numeric=F.unix_micros(F.try_to_timestamp(F.col("date_utc"))).cast("double"))

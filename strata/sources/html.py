@@ -69,13 +69,14 @@ class _TableRows(HTMLParser):
                 self._keep = self.css_class is None or self.css_class in classes
                 self._row_no = -1
         elif tag == "tr" and self._in_table == 1 and self._keep:
+            self._end_row()
             self._row_no += 1
             self._cells, self._links, self._heads = [], [], []
         elif tag in ("td", "th") and self._cells is not None:
             self._cells.append([])
             self._links.append([])
             self._heads.append(tag == "th")
-            self._in_cell = True
+            self._in_cell, self._in_link = True, False
         elif tag == "a" and self._in_cell:
             self._in_link = True
             self._links[-1].append("")
@@ -84,13 +85,24 @@ class _TableRows(HTMLParser):
         elif tag == "br" and self._in_cell:
             self._cells[-1].append("")
 
+    def _end_row(self):
+        """Record the open row, if any: pages may leave out the end tags of rows and cells."""
+        if self._cells is not None:
+            self.rows.append((self._table_no, self._row_no, self._cells, self._links, self._heads))
+            self._cells = self._links = self._heads = None
+            self._in_cell = self._in_link = False
+
+    def close(self):
+        super().close()
+        self._end_row()
+
     def handle_endtag(self, tag):
         if tag == "table":
+            if self._in_table == 1:
+                self._end_row()
             self._in_table = max(0, self._in_table - 1)
-        elif tag == "tr" and self._cells is not None:
-            self.rows.append((self._table_no, self._row_no, self._cells, self._links, self._heads))
-            self._cells = self._links = self._heads = None
-            self._in_cell = False
+        elif tag == "tr":
+            self._end_row()
         elif tag in ("td", "th"):
             self._in_cell = False
         elif tag == "a":
@@ -128,6 +140,7 @@ def html_table_rows(pages: DataFrame, css_class: str | None = None,
                     continue
                 parser = _TableRows(css_class)
                 parser.feed(doc)
+                parser.close()
                 for table_no, row_no, cells, links, heads in parser.rows:
                     if not cells or not heads[0]:
                         continue

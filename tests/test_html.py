@@ -79,3 +79,11 @@ def test_launch_table_masses_and_headers(spark):
                    (1, 1, 4, 10, None, None), (1, 1, 5, 11, None, None)]
     names = sorted(map(tuple, launch_table_headers(pages).collect()))
     assert names == [(1, 1, 1, "Launch outcome"), (1, 1, 2, "time ( )"), (1, 1, 3, "Mass"), (1, 1, 4, "note")]
+
+
+def test_rows_and_cells_without_end_tags(spark):
+    pages = [(1, "<table class='t'><tr><th>7<td>a <a>x</a><td>b<tr><th>8<td>c</table><p>after"),
+             (2, "<table class='t'><tr><th>9<td>d<br>e")]
+    rows = html_table_rows(spark.createDataFrame(pages, "page_id long, html string"), "t").orderBy("row_head").collect()
+    assert [(r["page_id"], r["row_no"], r["row_head"], r["cells"]) for r in rows] == [
+        (1, 0, "7", [["a x"], ["b"]]), (1, 1, "8", [["c"]]), (2, 0, "9", [["d", "e"]])]
