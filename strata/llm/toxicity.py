@@ -26,8 +26,9 @@ from strata.sources.tables import read_table
 #: Most examples of each kind that the classifier is fitted on, about, and most features it uses.
 POSITIVES, UNLABELLED, FEATURES = 10_000, 20_000, 4_096
 PREFIXES = (4, 5)
-#: MinHash values by which copies among the examples are found.
-COPY_KEYS = 8
+#: Copies among the examples agree in one of so many groups of MinHash values. Of texts with 80% of their shingles in
+#: common 98% do, of texts that share a quarter, such as a quoted passage, 3%.
+COPY_KEYS, KEY_VALUES = 8, 4
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -46,7 +47,8 @@ def _feature_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _copy_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield batch[["doc_id", "toxic"]].assign(keys=[signature(shingle_set(text))[:COPY_KEYS].astype(np.int64) for text in batch["text"]])
+        values = [signature(shingle_set(text))[:COPY_KEYS * KEY_VALUES].reshape(COPY_KEYS, KEY_VALUES) for text in batch["text"]]
+        yield batch[["doc_id", "toxic"]].assign(keys=[[group.tobytes() for group in groups] for groups in values])
 
 
 def without_copies(sample: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def without_copies(sample: DataFrame) -> DataFrame:
 
     Otherwise the chance words of a much copied toxic text would seem telling.
     """
-    left = sample.mapInPandas(_copy_keys, "doc_id long, toxic int, keys array<long>")
+    left = sample.mapInPandas(_copy_keys, "doc_id long, toxic int, keys array<binary>")
     for i in range(COPY_KEYS):
         left = (left.groupBy("toxic", F.col("keys")[i]).agg(F.min(F.struct("doc_id", "keys")).alias("first"))
                 .select("toxic", "first.doc_id", "first.keys"))
