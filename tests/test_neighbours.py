@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from strata.operators import neighbours
-from strata.operators.neighbours import k_nearest, k_nearest_in_tiles
+from strata.operators.neighbours import k_nearest, k_nearest_for_gaps, k_nearest_in_tiles
 from strata.plans import embeddings
 from tests.oracle import assert_same
 
@@ -91,3 +91,36 @@ def test_groups_keep_neighbours_apart(spark):
         for i in range(len(pts)):
             assert [got.get((g, g * 1000 + i), {}).get(j) for j in range(1, min(3, len(pts) - 1) + 1)] == \
                 [g * 1000 + j for j in want[i]]
+
+
+def test_gaps_of_any_pattern(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TILE", 150)
+    # Made-up points of which almost every one lacks other values.
+    pts = _grid_points()
+    pts = np.hstack([pts, pts[::-1]])
+    pts[np.random.default_rng(4).random(pts.shape) < 0.3] = np.nan
+    rows = spark.createDataFrame([(i, [None if np.isnan(x) else float(x) for x in v]) for i, v in enumerate(pts)], "id long, vec array<double>")
+    got = {}
+    for r in k_nearest_for_gaps(rows, 3).orderBy("distance", "rid").collect():
+        got.setdefault((r["qid"], r["at"]), []).append(r["rid"])
+    shared = (~np.isnan(pts)[:, None] & ~np.isnan(pts)).sum(axis=2)
+    away = np.sqrt(np.nansum((pts[:, None] - pts) ** 2, axis=2)) * np.sqrt(10 / np.maximum(shared, 1))
+    away[shared == 0] = np.inf
+    want = {}
+    for i, at in zip(*np.nonzero(np.isnan(pts))):
+        d = np.where(np.isnan(pts[:, at]), np.inf, away[i])
+        near = [j for j in np.lexsort((np.arange(300), d)) if np.isfinite(d[j])][:3]
+        if near:
+            want[i, at] = near
+    assert got == want
+
+
+def test_close_points_far_from_the_origin(spark):
+    # Made-up points whose distances are lost in single precision, next to one far outlier.
+    pts = 1e6 + np.random.default_rng(6).normal(size=(2000, 3))
+    pts[7] = -1e9
+    sides = [spark.createDataFrame([(i, i, v.tolist()) for i, v in enumerate(pts)], f"{s}id long, {s}grp long, {s}vec array<double>") for s in "qr"]
+    got = {}
+    for r in k_nearest_in_tiles(*sides, 4, decimals=None).orderBy("rank").collect():
+        got.setdefault(r["qid"], []).append(r["rid"])
+    assert got == _brute(pts, pts, 4, True)
