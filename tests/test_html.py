@@ -3,6 +3,9 @@
 import html
 import re
 
+import pyarrow as pa
+
+from strata.sources import html as html_source
 from strata.sources.html import html_table_rows, html_titles
 from strata.sources.tables import read_table
 
@@ -87,3 +90,11 @@ def test_rows_and_cells_without_end_tags(spark):
     rows = html_table_rows(spark.createDataFrame(pages, "page_id long, html string"), "t").orderBy("row_head").collect()
     assert [(r["page_id"], r["row_no"], r["row_head"], r["cells"]) for r in rows] == [
         (1, 0, "7", [["a x"], ["b"]]), (1, 1, "8", [["c"]]), (2, 0, "9", [["d", "e"]])]
+
+
+def test_found_tables_leave_after_a_few_pages():
+    page = "<table class='t'><tr><th>1<td>a</table>" + " " * 100_000
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(50)), "html": [page, None] * 25})
+    groups = list(html_source._few_pages(iter([batch, batch])))
+    assert [page_id for few in groups for page_id, _ in few] == [*range(0, 50, 2)] * 2
+    assert max(len(few) for few in groups) <= html_source.PARSED_AT_ONCE // 100_000 + 1
