@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.operators.neighbours import k_nearest
+from strata.operators.neighbours import k_nearest_in_tiles
 from strata.sources.tables import read_table
 
 
@@ -31,7 +31,7 @@ def knn_classify(emb: DataFrame, k: int = 5) -> DataFrame:
     train = rows.filter(even).select(F.col("vec_id").alias("rid"), F.col("embedding").alias("rvec"),
                                      F.col("label"))
     test = rows.filter(~even).select(F.col("vec_id").alias("qid"), F.col("embedding").alias("qvec"))
-    near = k_nearest(test, train.select("rid", "rvec"), k)
+    near = k_nearest_in_tiles(test.withColumn("qgrp", F.lit(1)), train.select("rid", F.lit(0).alias("rgrp"), "rvec"), k, decimals=None)
     votes = (near.join(train.select("rid", "label"), "rid")
              .groupBy("qid", "label").agg(F.count(F.lit(1)).alias("votes")))
     best = Window.partitionBy("qid").orderBy(F.desc("votes"), "label")
