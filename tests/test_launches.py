@@ -1,6 +1,7 @@
 """Launch table, log and SQL tasks against DuckDB statements of the same results."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import launches as L
 from strata.plans import launches_sql
@@ -62,3 +63,21 @@ def test_quarantine_holds_bad_bodies(spark):
 def test_nearest_landmarks_match_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_same(L.nearest_landmarks_job(spark, data_dir), data_dir, launches_sql.NEAREST_LANDMARKS_SQL)
+
+
+def test_features_of_many_levels(spark, tmp_path):
+    from strata.sources.files import write_wide_csv
+    # Made-up launches, each with a serial of its own.
+    labelled = spark.range(1, 4001).selectExpr(
+        "cast(id as int) flightnumber", "if(id = 2, null, 'LEO') orbit", "'a, \"b\"' launchsite", "cast(null as string) landingpad",
+        "concat('B', lpad(id, 5, '0')) serial", "id * 1.5D payloadmass", "1 flights", "true gridfins", "false reused", "true legs",
+        "cast(null as double) block", "0 reusedcount")
+    feats = L.launch_features(labelled)
+    first, second = feats.filter("flightnumber <= 2").orderBy("flightnumber").collect()
+    assert first["feature_names"][:4] == ["orbit_LEO", 'launchsite_a, "b"', "serial_B00001", "serial_B00002"]
+    assert len(first["features"]) == 2 + 4000 + 8 and first["features"][:4] == [1.0, 1.0, 1.0, 0.0] and second["features"][:4] == [0.0, 1.0, 0.0, 1.0]
+    assert second["features"][-8:] == [2.0, 3.0, 1.0, 1.0, 0.0, 1.0, None, 0.0]
+    few = feats.filter("flightnumber <= 2").select("flightnumber", F.slice("features", 1, 3).alias("features"))
+    write_wide_csv(few.coalesce(1), "flightnumber", "features", first["feature_names"][:3], str(tmp_path / "csv"))
+    lines = [line for file in (tmp_path / "csv").glob("*.csv") for line in file.read_text().splitlines()]
+    assert lines == ['flightnumber,orbit_LEO,"launchsite_a, \\"b\\"",serial_B00001', "1,1.0,1.0,1.0", "2,0.0,1.0,0.0"]
