@@ -93,8 +93,10 @@ def test_groups_keep_neighbours_apart(spark):
                 [g * 1000 + j for j in want[i]]
 
 
-def test_gaps_of_any_pattern(spark, monkeypatch):
+@pytest.mark.parametrize("leaf", [512, 8])
+def test_gaps_of_any_pattern(spark, monkeypatch, leaf):
     monkeypatch.setattr(neighbours, "TILE", 150)
+    monkeypatch.setattr(neighbours, "LEAF", leaf)
     # Made-up points of which almost every one lacks other values.
     pts = _grid_points()
     pts = np.hstack([pts, pts[::-1]])
@@ -124,3 +126,19 @@ def test_close_points_far_from_the_origin(spark):
     for r in k_nearest_in_tiles(*sides, 4, decimals=None).orderBy("rank").collect():
         got.setdefault(r["qid"], []).append(r["rid"])
     assert got == _brute(pts, pts, 4, True)
+
+
+def test_far_boxes_are_not_searched(monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF", 16)
+    # Made-up points in clusters, on a grid so that distances tie.
+    rng = np.random.default_rng(8)
+    pts = np.repeat(rng.integers(0, 100, (50, 6)), 40, axis=0) + rng.integers(0, 3, (2000, 6)).astype(float)
+    asked = []
+
+    def lower(i, j):
+        asked.append(len(i) * len(j))
+        return ((pts[i, None] - pts[j]) ** 2).sum(axis=2).astype(np.float32)
+    i, j, away = neighbours._nearest(pts, pts, 5, lower, lambda i, j: neighbours._distances(pts[i], pts[j]))
+    want = _brute(pts, pts, 5, False)
+    assert i.tolist() == np.repeat(np.arange(2000), 5).tolist() and j.reshape(2000, 5).tolist() == list(want.values())
+    assert sum(asked) < 2000 ** 2 / 10
