@@ -141,6 +141,41 @@ def test_campaign_list_laws(made_up):
     assert sum(r["churn"] for r in ordered[:40]) / 40 >= 2 * sum(r["churn"] for r in rows) / 400
 
 
+def _jobs(spark, name, action):
+    """What ``action`` returns and the number of Spark jobs it took."""
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        return action(), len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_campaign_folds_share_their_passes(spark, made_up):
+    rows, jobs = _jobs(spark, "campaign-passes", lambda: churn_model.churn_campaign_list(made_up).collect())
+    assert jobs < 80
+    features = {r["mobile_number"]: r["features"] for r in made_up.collect()}
+    for fold in (1, 5):
+        train, held = ([r for r in rows if (r["fold"] == fold) == own] for own in (False, True))
+        x, y = np.array([features[r["mobile_number"]] for r in train]), np.array([r["churn"] for r in train])
+        low, span = x.min(axis=0), np.ptp(x, axis=0)
+        scaled, weight = np.c_[(x - low) / span, np.ones(len(x))], len(y) / (2 * np.bincount(y))[y]
+        at = np.zeros(7)
+        for _ in range(30):
+            fitted = 1 / (1 + np.exp(-scaled @ at))
+            slope = scaled.T @ (weight * (fitted - y)) + np.r_[at[:-1], 0]
+            at -= np.linalg.solve((scaled * (weight * fitted * (1 - fitted))[:, None]).T @ scaled + np.diag([1] * 6 + [0]), slope)
+        for r in held:
+            risk = 1 / (1 + np.exp(-np.r_[(np.array(features[r["mobile_number"]]) - low) / span, 1] @ at))
+            assert math.isclose(r["churn_risk"], risk, rel_tol=1e-6)
+
+
+def test_bounds_come_from_one_pass(spark, made_up):
+    constant = made_up.select(F.concat("features", F.array(F.lit(None).cast("double"), F.lit(2.0))).alias("features"))
+    (low, high), jobs = _jobs(spark, "bounds", lambda: churn_model.fit_minmax(constant))
+    x = np.array([r["features"] for r in made_up.collect()])
+    assert jobs <= 3 and low == [*x.min(axis=0), None, 2.0] and high == [*x.max(axis=0), None, 2.0]
+
+
 def test_penalised_logit_is_the_minimum(made_up):
     model = churn_model._logit(made_up, [0, 2, 3], 400)
     rows = made_up.collect()
