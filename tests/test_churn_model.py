@@ -169,6 +169,20 @@ def test_campaign_folds_share_their_passes(spark, made_up):
             assert math.isclose(r["churn_risk"], risk, rel_tol=1e-6)
 
 
+def test_eliminated_features_share_their_passes(spark):
+    """Made-up rows; the refits give the features that dropping one at a time gives."""
+    rng = np.random.default_rng(5)
+    x = rng.uniform(size=(500, 14))
+    y = (x @ np.linspace(-6, 6, 14) + rng.normal(size=500) > 0).astype(int)
+    rows = spark.createDataFrame([(r, int(c)) for r, c in zip(x.tolist(), y)], "features array<double>, churn int").cache()
+    kept, jobs = _jobs(spark, "elimination-passes", lambda: churn_model.recursive_elimination(rows, 2))
+    left = list(range(14))
+    while len(left) > 2:
+        left.remove(left[int(np.argmin(np.abs(fit_logit(rows, left, penalty=1.0).coef[:-1])))])
+    assert kept == left
+    assert jobs < 60
+
+
 def test_bounds_come_from_one_pass(spark, made_up):
     constant = made_up.select(F.concat("features", F.array(F.lit(None).cast("double"), F.lit(2.0))).alias("features"))
     (low, high), jobs = _jobs(spark, "bounds", lambda: churn_model.fit_minmax(constant))
